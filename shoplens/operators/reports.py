@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions import duck_sql as _sql
 from shoplens.functions.numeric import cents, money, ratio_half_up, round_money
 from shoplens.functions.ranking import tile_of_position, with_positions
 from shoplens.operators.cleaning import line_amount
@@ -214,3 +215,107 @@ def winback_list(scored: DataFrame, label: str = "At Risk", n: int = 50) -> Data
         F.col("frequency").cast("bigint").alias("frequency"),
         round_money(F.col("monetary"), 0, 20).alias("lifetime_spend"),
     )
+
+
+# DuckDB statements of the reports, over views ``scored_customers`` and
+# ``clean``; the tests compare the operators with them.
+_M = "CAST(monetary AS DECIMAL(18,2))"
+
+REVENUE_DECILES_SQL = f"""
+WITH ranked AS (
+    SELECT customer_id, {_M} AS m,
+           ntile(10) OVER (ORDER BY monetary DESC, customer_id ASC) AS decile
+    FROM scored_customers
+), g AS (
+    SELECT decile, count(*) AS customers, sum({_sql.cents('m')}) AS c
+    FROM ranked GROUP BY decile
+), w AS (
+    SELECT *, sum(c) OVER () AS t,
+           sum(c) OVER (ORDER BY decile ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+    FROM g
+)
+SELECT CAST(decile AS INTEGER) AS decile, CAST(customers AS BIGINT) AS customers,
+       {_sql.ratio('c', '100', 0, 20)} AS revenue,
+       {_sql.ratio('c', 't', 1, 4, 100)} AS pct_of_revenue,
+       {_sql.ratio('run', 't', 1, 4, 100)} AS cumulative_pct_of_revenue
+FROM w ORDER BY decile
+"""
+
+SEGMENT_BREAKDOWN_SQL = f"""
+WITH g AS (
+    SELECT segment_label, count(*) AS n, sum({_sql.cents(_M)}) AS c,
+           sum(recency_days) AS r, sum(frequency) AS f
+    FROM scored_customers GROUP BY segment_label
+)
+SELECT segment_label, CAST(n AS BIGINT) AS customers,
+       {_sql.ratio('n', 'sum(n) OVER ()', 1, 4, 100)} AS pct_of_customers,
+       {_sql.ratio('c', '100', 0, 20)} AS total_revenue,
+       {_sql.ratio('c', 'sum(c) OVER ()', 1, 4, 100)} AS pct_of_revenue,
+       {_sql.ratio('r', 'n', 0, 10)} AS avg_recency_days,
+       {_sql.ratio('f', 'n', 1, 10)} AS avg_orders,
+       {_sql.ratio('c', 'n * 100', 0, 20)} AS avg_spend
+FROM g ORDER BY total_revenue DESC
+"""
+
+WINBACK_VALUE_SQL = f"""
+WITH t AS (
+    SELECT count(*) FILTER (WHERE segment_label = 'At Risk') AS n,
+           coalesce(sum({_sql.cents(_M)}) FILTER (WHERE segment_label = 'At Risk'), 0) AS s,
+           coalesce(sum({_sql.cents(_M)}), 0) AS total
+    FROM scored_customers
+)
+SELECT CAST(n AS BIGINT) AS at_risk_customers,
+       {_sql.ratio('s', '100', 0, 20)} AS historical_revenue,
+       CASE WHEN n = 0 THEN CAST(0 AS DECIMAL(4,1)) ELSE {_sql.ratio('s', 'total', 1, 4, 100)} END
+           AS pct_of_total_revenue,
+       {_sql.ratio('s * 15', '10000', 0, 20)} AS recovery_at_15pct,
+       {_sql.ratio('s * 20', '10000', 0, 20)} AS recovery_at_20pct
+FROM t
+"""
+
+RECENCY_PERCENTILES_SQL = """
+SELECT segment_label,
+       CAST(min(recency_days) AS INTEGER) AS min_days,
+       CAST(round(quantile_cont(recency_days, 0.25)) AS INTEGER) AS p25_days,
+       CAST(round(quantile_cont(recency_days, 0.5)) AS INTEGER) AS median_days,
+       CAST(round(quantile_cont(recency_days, 0.75)) AS INTEGER) AS p75_days,
+       CAST(max(recency_days) AS INTEGER) AS max_days
+FROM scored_customers GROUP BY segment_label ORDER BY median_days
+"""
+
+FREQUENCY_BUCKETS_SQL = f"""
+WITH g AS (
+    SELECT CASE WHEN frequency = 1 THEN '1 order (one-time)'
+                WHEN frequency BETWEEN 2 AND 4 THEN '2-4 orders'
+                WHEN frequency BETWEEN 5 AND 9 THEN '5-9 orders'
+                ELSE '10+ orders (likely wholesale)' END AS frequency_bucket,
+           count(*) AS n, sum({_sql.cents(_M)}) AS c, min(frequency) AS least
+    FROM scored_customers GROUP BY 1
+)
+SELECT frequency_bucket, CAST(n AS BIGINT) AS customers,
+       {_sql.ratio('n', 'sum(n) OVER ()', 1, 4, 100)} AS pct_of_customers,
+       {_sql.ratio('c', 'sum(c) OVER ()', 1, 4, 100)} AS pct_of_revenue
+FROM g ORDER BY least
+"""
+
+TOP_COUNTRIES_SQL = f"""
+WITH g AS (
+    SELECT country, count(DISTINCT customer_id) AS n,
+           sum({_sql.cents('quantity * unit_price')}) AS c
+    FROM clean GROUP BY country
+), r AS (
+    SELECT country, CAST(n AS BIGINT) AS customers,
+           {_sql.ratio('c', '100', 0, 20)} AS revenue,
+           {_sql.ratio('c', 'sum(c) OVER ()', 1, 4, 100)} AS pct_of_revenue
+    FROM g
+)
+SELECT * FROM r ORDER BY revenue DESC, country ASC NULLS LAST LIMIT 10
+"""
+
+WINBACK_LIST_SQL = f"""
+SELECT customer_id, CAST(recency_days AS INTEGER) AS recency_days,
+       CAST(frequency AS BIGINT) AS frequency,
+       CAST(round({_M}, 0) AS DECIMAL(20,0)) AS lifetime_spend
+FROM scored_customers WHERE segment_label = 'At Risk'
+ORDER BY monetary DESC, customer_id ASC LIMIT 50
+"""

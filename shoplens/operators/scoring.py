@@ -150,3 +150,58 @@ def score_method_crosstab(rfm: DataFrame) -> DataFrame:
         F.col("p.q").cast("int").alias("quintile_score"),
         F.col("p.t").cast("int").alias("tile_score"),
     ).agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
+
+
+# DuckDB statements of the scorings over a view ``rfm`` of customer metrics;
+# the tests compare the operators with them.
+def _quintile_sql(metric: str) -> str:
+    rank = f"row_number() OVER (ORDER BY {metric} ASC, customer_id ASC)"
+    n = "count(*) OVER ()"
+    return f"greatest(1, (5 * ({rank} - 1) + {n} - 2) // ({n} - 1))"
+
+
+RFM_QUINTILE_SCORES_SQL = f"""
+SELECT customer_id, recency_days, frequency, monetary,
+       CAST(6 - {_quintile_sql('recency_days')} AS INTEGER) AS R_score,
+       CAST({_quintile_sql('frequency')} AS INTEGER) AS F_score,
+       CAST({_quintile_sql('monetary')} AS INTEGER) AS M_score
+FROM rfm
+"""
+
+RFM_NTILE_SCORES_SQL = """
+SELECT customer_id, recency_days, frequency, monetary,
+       CAST(ntile(5) OVER (ORDER BY recency_days DESC NULLS FIRST, customer_id) AS INTEGER) AS r_score,
+       CAST(ntile(5) OVER (ORDER BY frequency ASC, customer_id) AS INTEGER) AS f_score,
+       CAST(ntile(5) OVER (ORDER BY monetary ASC, customer_id) AS INTEGER) AS m_score
+FROM rfm
+"""
+
+RFM_RULE_SEGMENTS_SQL = f"""
+SELECT *, CAST(r_score + f_score + m_score AS INTEGER) AS rfm_total,
+       CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
+            WHEN r_score >= 3 AND f_score >= 3 THEN 'Loyal Customers'
+            WHEN r_score <= 2 AND f_score >= 3 THEN 'At Risk'
+            ELSE 'Lost / Churned' END AS sql_segment_label
+FROM ({RFM_NTILE_SCORES_SQL})
+"""
+
+SCORE_METHOD_CROSSTAB_SQL = f"""
+WITH q AS ({RFM_QUINTILE_SCORES_SQL}), t AS ({RFM_NTILE_SCORES_SQL}),
+p AS (
+    SELECT 'recency' AS metric, q.R_score AS qs, t.r_score AS ts FROM q JOIN t USING (customer_id)
+    UNION ALL
+    SELECT 'frequency', q.F_score, t.f_score FROM q JOIN t USING (customer_id)
+    UNION ALL
+    SELECT 'monetary', q.M_score, t.m_score FROM q JOIN t USING (customer_id)
+)
+SELECT metric, CAST(qs AS INTEGER) AS quintile_score, CAST(ts AS INTEGER) AS tile_score,
+       CAST(count(*) AS BIGINT) AS customers
+FROM p GROUP BY metric, qs, ts
+"""
+
+RULE_CLUSTER_CROSSTAB_SQL = f"""
+SELECT r.sql_segment_label AS rule_label, s.segment_label AS export_label,
+       CAST(count(*) AS BIGINT) AS customers
+FROM ({RFM_RULE_SEGMENTS_SQL}) r JOIN scored_customers s USING (customer_id)
+GROUP BY 1, 2
+"""
