@@ -106,69 +106,100 @@ class Clustering:
         return nearest_centre(self.centres)
 
 
+# Customers per partition of the cached k-means points.  Each Lloyd step is
+# one Spark job; fewer, fuller partitions keep small customer tables from
+# paying task overhead while large ones still spread over the cluster.
+ROWS_PER_PARTITION = 200_000
+
+
 def _points(features: DataFrame) -> DataFrame:
     """Feature vectors in a fixed partitioning and row order, cached for the
     many passes of k-means (a seeded run is then repeatable)."""
+    spark = features.sparkSession
+    rows = features.count()
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(cap, -(-rows // ROWS_PER_PARTITION)))
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
         features.select("customer_id", *FEATURES)
     )
-    return assembled.orderBy("customer_id").persist()
+    return assembled.repartitionByRange(parts, "customer_id").sortWithinPartitions("customer_id").persist()
 
 
 def _refine(features: DataFrame, centres: list[list[float]], max_steps: int = 100) -> list[list[float]]:
     """Lloyd steps until no customer changes cluster.
 
-    After this, each customer is nearest to the mean of its own cluster.  Each
-    step is one aggregate returning k rows and one count of moved customers.
+    Each step is one aggregate: the means of the clusters under the current
+    centres, and how many customers those centres assign differently from the
+    previous ones.  When none moved, the current centres are the means of the
+    very assignment they produce, so every customer is nearest to the mean of
+    its own cluster.
     """
+    previous = None
     current = [list(map(float, c)) for c in centres]
     for _ in range(max_steps):
         seg = nearest_centre(current)
+        moved = F.lit(0) if previous is None else F.when(seg != nearest_centre(previous), 1).otherwise(0)
         rows = (
             features.groupBy(seg.alias("s"))
-            .agg(*[F.avg(f).alias(f) for f in FEATURES])
+            .agg(*[F.avg(f).alias(f) for f in FEATURES], F.sum(moved).alias("_moved"))
             .collect()
         )
+        if previous is not None and sum(r["_moved"] for r in rows) == 0:
+            return current
         means = {r["s"]: [r[f] for f in FEATURES] for r in rows}
-        proposed = [means.get(j, current[j]) for j in range(len(current))]
-        moved = features.agg(F.count_if(seg != nearest_centre(proposed)).alias("m")).first()["m"]
-        current = proposed
-        if moved == 0:
-            break
+        previous, current = current, [means.get(j, current[j]) for j in range(len(current))]
     return current
 
 
 def _fit_one(points: DataFrame, k: int, seed: int, max_iter: int) -> tuple[float, list[list[float]]]:
     model = KMeans(
-        k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="features", predictionCol="_seg"
+        k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="_seg"
     ).fit(points)
     return float(model.summary.trainingCost), [list(map(float, c)) for c in model.clusterCenters()]
 
 
+def _best_fits(
+    features: DataFrame,
+    ks: tuple[int, ...],
+    seed: int,
+    n_init: int,
+    max_iter: int,
+    parallelism: int,
+) -> dict[int, "Clustering"]:
+    """For every k, the best of ``n_init`` seeded restarts, refined until stable.
+
+    All restarts of all k are independent Spark jobs submitted from one thread
+    pool, so they share the cluster instead of running one after another.
+    """
+    points = _points(features)
+    combos = [(k, s) for k in ks for s in range(seed, seed + n_init)]
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(combos)))) as pool:
+            runs = list(pool.map(lambda ks_: (ks_[0], _fit_one(points, ks_[0], ks_[1], max_iter)), combos))
+    finally:
+        points.unpersist()
+    best: dict[int, Clustering] = {}
+    for k in ks:
+        cost, centres = min((run for kk, run in runs if kk == k), key=lambda r: r[0])
+        refined = sorted(_refine(features, centres), key=lambda c: tuple(c))
+        best[k] = Clustering(k=len(refined), centres=refined, cost=cost)
+    return best
+
+
 def fit_kmeans(
     features: DataFrame,
     k: int = 4,
     seed: int = 42,
     n_init: int = 10,
     max_iter: int = 300,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> Clustering:
     """Euclidean k-means, best of ``n_init`` seeded restarts (seeds seed..seed+n_init-1).
 
-    Restarts are independent Spark jobs submitted from a small thread pool so
-    that they share the cluster.  The best restart is refined until stable and
-    its clusters are numbered by the mean of the first feature.
+    The best restart is refined until stable and its clusters are numbered by
+    the order of their centres.
     """
-    points = _points(features)
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, n_init))) as pool:
-            runs = list(pool.map(lambda s: _fit_one(points, k, s, max_iter), range(seed, seed + n_init)))
-        cost, centres = min(runs, key=lambda r: r[0])
-        centres = _refine(features, centres)
-    finally:
-        points.unpersist()
-    centres = sorted(centres, key=lambda c: tuple(c))
-    return Clustering(k=len(centres), centres=centres, cost=cost)
+    return _best_fits(features, (k,), seed, n_init, max_iter, parallelism)[k]
 
 
 def kmeans_fit(features: DataFrame, k: int = 4, seed: int = 42, n_init: int = 10) -> DataFrame:
@@ -183,34 +214,35 @@ def smallest_cluster_share(assigned: DataFrame) -> DataFrame:
     return sizes.agg((F.min("_n") / F.sum("_n")).cast("double").alias("smallest_share"))
 
 
-_SIL_SCHEMA = T.StructType([T.StructField("s", T.DoubleType())])
+def _silhouette_tasks(sample_bc, names: list[str]):
+    """The per-task scoring function.  Everything it needs is defined inside,
+    so it is shipped to the Python workers by value."""
+
+    def silhouettes_of(xyz, labels, rows):
+        clusters, inverse = np.unique(labels, return_inverse=True)
+        sizes = np.bincount(inverse)
+        dist = np.sqrt(((xyz[rows][:, None, :] - xyz[None, :, :]) ** 2).sum(axis=2))
+        sums = np.stack([dist[:, inverse == j].sum(axis=1) for j in range(len(clusters))], axis=1)
+        own = inverse[rows]
+        n_own = sizes[own]
+        a = np.where(n_own > 1, sums[np.arange(len(rows)), own] / np.maximum(n_own - 1, 1), 0.0)
+        means = sums / sizes[None, :]
+        means[np.arange(len(rows)), own] = np.inf
+        b = means.min(axis=1)
+        denom = np.maximum(a, b)
+        s = np.where(denom > 0, (b - a) / np.where(denom > 0, denom, 1.0), 0.0)
+        return np.where(n_own > 1, s, 0.0)
 
-
-def _silhouette_partition(points_bc):
     def score(batches):
-        ref = points_bc.value
-        xyz, labels = ref["xyz"], ref["labels"]
-        clusters = np.unique(labels)
-        sizes = {c: int((labels == c).sum()) for c in clusters}
+        ref = sample_bc.value
         for pdf in batches:
             if pdf.empty:
                 continue
-            pts = pdf[list(FEATURES)].to_numpy(dtype=float)
-            own = pdf["segment"].to_numpy()
-            dist = np.sqrt(((pts[:, None, :] - xyz[None, :, :]) ** 2).sum(axis=2))
-            sums = np.stack([dist[:, labels == c].sum(axis=1) for c in clusters], axis=1)
-            out = np.zeros(len(pts))
-            for i in range(len(pts)):
-                ci = int(np.searchsorted(clusters, own[i]))
-                n_own = sizes[own[i]]
-                if n_own <= 1:
-                    continue
-                a = sums[i, ci] / (n_own - 1)
-                others = [sums[i, j] / sizes[c] for j, c in enumerate(clusters) if j != ci]
-                b = min(others)
-                denom = max(a, b)
-                out[i] = 0.0 if denom == 0 else (b - a) / denom
-            yield pd.DataFrame({"s": out})
+            rows = pdf["_i"].to_numpy()
+            out = {"_i": rows}
+            for name in names:
+                out[name] = silhouettes_of(ref["xyz"], ref[name], rows)
+            yield pd.DataFrame(out)
 
     return score
 
@@ -219,11 +251,44 @@ def silhouette_sample(assigned_features: DataFrame, sample_size: int = 3000, see
     """The customers a silhouette is computed on: the first ``sample_size`` by
     a seeded hash of their id (all when fewer).  A top-k, so bounded."""
     order = F.xxhash64(F.col("customer_id"), F.lit(seed))
-    return (
-        assigned_features.select("customer_id", "segment", *FEATURES)
-        .orderBy(order, F.col("customer_id"))
-        .limit(sample_size)
+    return assigned_features.orderBy(order, F.col("customer_id")).limit(sample_size)
+
+
+def silhouettes(
+    features: DataFrame, labelings: dict[str, Column], sample_size: int = 3000, seed: int = 42
+) -> dict[str, float]:
+    """Mean Euclidean silhouette of several clusterings of the same customers.
+
+    ``labelings`` maps a name to a column expression giving each customer's
+    cluster.  One bounded sample serves every clustering: at most
+    ``sample_size`` points (a proven bound) are broadcast, and each task scores
+    its share of the sample against all of them with NumPy.  Fewer than two
+    clusters fail.
+    """
+    spark = features.sparkSession
+    names = list(labelings)
+    sample = silhouette_sample(
+        features.select("customer_id", *FEATURES, *[expr.alias(n) for n, expr in labelings.items()]),
+        sample_size,
+        seed,
+    ).toPandas()
+    if sample.empty:
+        raise ValueError("a silhouette needs customers")
+    ref = {"xyz": sample[list(FEATURES)].to_numpy(dtype=float)}
+    for name in names:
+        ref[name] = sample[name].to_numpy()
+        if len(np.unique(ref[name])) < 2:
+            raise ValueError("a silhouette needs at least two clusters")
+    sample_bc = spark.sparkContext.broadcast(ref)
+    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), len(sample) // 500 + 1))
+    index = spark.range(len(sample), numPartitions=parts).select(F.col("id").alias("_i"))
+    schema = T.StructType(
+        [T.StructField("_i", T.LongType())] + [T.StructField(n, T.DoubleType()) for n in names]
     )
+    scored = index.mapInPandas(_silhouette_tasks(sample_bc, names), schema)
+    row = scored.agg(*[F.avg(n).alias(n) for n in names]).first()
+    sample_bc.unpersist()
+    return {n: float(row[n]) for n in names}
 
 
 def silhouette_score(assigned_features: DataFrame, sample_size: int = 3000, seed: int = 42) -> DataFrame:
@@ -232,24 +297,10 @@ def silhouette_score(assigned_features: DataFrame, sample_size: int = 3000, seed
     ``assigned_features`` has ``customer_id``, ``segment`` and the three
     features.  For a customer, a is the mean distance to the rest of its
     cluster and b the least mean distance to another cluster; s = (b - a) /
-    max(a, b), and 0 for a customer alone in its cluster.  Fewer than two
-    clusters fail.
+    max(a, b), and 0 for a customer alone in its cluster.
     """
-    spark = assigned_features.sparkSession
-    sample = silhouette_sample(assigned_features, sample_size, seed)
-    # The sample has at most sample_size rows: a proven bound for broadcasting.
-    local = sample.toPandas()
-    labels = local["segment"].to_numpy()
-    if len(np.unique(labels)) < 2:
-        raise ValueError("a silhouette needs at least two clusters")
-    points_bc = spark.sparkContext.broadcast(
-        {"xyz": local[list(FEATURES)].to_numpy(dtype=float), "labels": labels}
-    )
-    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), len(local) // 200 + 1))
-    scored = sample.repartition(parts, "customer_id").mapInPandas(
-        _silhouette_partition(points_bc), _SIL_SCHEMA
-    )
-    return scored.agg(F.avg("s").cast("double").alias("silhouette"))
+    value = silhouettes(assigned_features, {"segment": F.col("segment")}, sample_size, seed)["segment"]
+    return assigned_features.sparkSession.createDataFrame([(value,)], "silhouette double")
 
 
 @dataclass
@@ -268,24 +319,35 @@ def sweep_k(
     seed: int = 42,
     n_init: int = 10,
     sample_size: int = 3000,
+    parallelism: int = 8,
 ) -> list[KChoice]:
     """Fit every k, score it, and mark the chosen one.
 
     A clustering whose smallest cluster holds under ``min_share`` of the
     customers is rejected, unless every k is rejected, in which case all count.
-    The best silhouette wins; a tie goes to the smaller k.
+    The best silhouette wins; a tie goes to the smaller k.  Cluster sizes of
+    every k come from one aggregate, and the silhouettes from one pass over
+    the shared sample.
     """
     features = features.persist()
     try:
-        results = []
-        for k in ks:
-            model = fit_kmeans(features, k=k, seed=seed, n_init=n_init)
-            assigned = features.withColumn("segment", model.assign())
-            share = smallest_cluster_share(assigned).first()["smallest_share"]
-            sil = silhouette_score(assigned, sample_size, seed).first()["silhouette"]
-            results.append(KChoice(k, float(sil), float(share), model))
+        models = _best_fits(features, tuple(ks), seed, n_init, 300, parallelism)
+        size_cols = []
+        for k, model in models.items():
+            seg = model.assign()
+            size_cols += [F.count_if(seg == j).alias(f"n{k}_{j}") for j in range(model.k)]
+        sizes = features.agg(F.count(F.lit(1)).alias("_all"), *size_cols).first()
+        sils = silhouettes(
+            features, {f"k{k}": m.assign() for k, m in models.items()}, sample_size, seed
+        )
     finally:
         features.unpersist()
+    results = []
+    for k, model in models.items():
+        counts = [sizes[f"n{k}_{j}"] for j in range(model.k)]
+        present = [c for c in counts if c > 0]
+        share = min(present) / sizes["_all"] if present else 0.0
+        results.append(KChoice(k, sils[f"k{k}"], float(share), model))
     pick_k(results, min_share)
     return results
 
