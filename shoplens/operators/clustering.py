@@ -80,18 +80,18 @@ def rfm_features(rfm: DataFrame) -> DataFrame:
 
 
 def nearest_centre(centres: list[list[float]]) -> Column:
-    """Index of the nearest centre by Euclidean distance; ties go to the lower index."""
-    dists = [
-        sum(((F.col(f) - F.lit(float(c[i]))) ** 2 for i, f in enumerate(FEATURES)), F.lit(0.0))
-        for c in centres
-    ]
-    if len(dists) == 1:
+    """Index of the nearest centre by Euclidean distance; ties go to the lower index.
+
+    The least of (squared distance, index) pairs keeps the expression linear
+    in the number of centres.
+    """
+    if len(centres) == 1:
         return F.lit(0)
-    best = F.least(*dists)
-    expr = None
-    for j, d in enumerate(dists):
-        expr = F.when(d == best, F.lit(j)) if expr is None else expr.when(d == best, F.lit(j))
-    return expr.cast("int")
+    pairs = []
+    for j, c in enumerate(centres):
+        dist = sum(((F.col(f) - F.lit(float(c[i]))) ** 2 for i, f in enumerate(FEATURES)), F.lit(0.0))
+        pairs.append(F.struct(dist.alias("d"), F.lit(j).alias("j")))
+    return F.least(*pairs).getField("j").cast("int")
 
 
 @dataclass
