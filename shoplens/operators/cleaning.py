@@ -72,15 +72,12 @@ def normalize_types(raw: DataFrame) -> DataFrame:
 def clean_transactions(raw: DataFrame) -> DataFrame:
     """Distinct valid purchase lines with firm types (the clean lines).
 
-    The lines are shuffled once, hashed on (customer, invoice), and the
-    duplicates are removed inside those partitions.  Every later step keyed
-    by customer and invoice (order summaries, monthly figures) then reuses
-    this partitioning instead of shuffling the lines again.  A customer with a
-    large share of the lines still spreads over many partitions, because the
-    hash includes the invoice.
+    Duplicates are removed map-side first and then across the cluster, hashed
+    on all seven columns, so even a group of copies or a customer holding a
+    large share of the lines spreads over every shuffle partition.  Later
+    per-customer and per-invoice steps aggregate map-side before they shuffle.
     """
-    typed = normalize_types(filter_valid_lines(raw))
-    return typed.repartition("customer_id", "invoice_no").distinct().select(*CLEAN_COLUMNS)
+    return normalize_types(filter_valid_lines(raw)).distinct().select(*CLEAN_COLUMNS)
 
 
 def line_amount(clean: DataFrame | None = None) -> Column:
