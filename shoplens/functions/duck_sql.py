@@ -1,6 +1,6 @@
-"""Pieces of DuckDB SQL shared by the reference statements that the tests
-compare the operators with.  They state results exactly: whole-number
-arithmetic on HUGEINT, explicit output types."""
+"""Pieces of DuckDB SQL shared by the statements that the tests compare the
+operators with.  They state results exactly: whole-number arithmetic on
+HUGEINT, explicit output types."""
 
 from __future__ import annotations
 

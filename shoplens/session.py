@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,24 +57,27 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure reliable checkpoints have a folder, and return it.
 
-    The folder comes from the session (``spark.checkpoint.dir``).  A job
-    cannot pick one itself: on a cluster it must be shared storage that every
-    executor reaches, so a missing setting is an error.
+    The folder comes from the session (``spark.checkpoint.dir``).  On a
+    cluster it must be shared storage that every executor reaches, so a
+    missing setting is an error there.  In local mode every task runs on this
+    machine, so a new temporary folder serves when nothing is set.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder) before running this job"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "(for example an HDFS or object-store folder) before running this job"
+            )
+        configured = tempfile.mkdtemp(prefix="shoplens-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one job run."""
-    base = checkpoint_dir(spark) or ensure_checkpoint_dir(spark)
+    base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/shoplens/{purpose}-{uuid.uuid4().hex[:12]}"
