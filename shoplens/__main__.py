@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> None:
             spark.read.parquet(store.scored), spark.read.parquet(store.clean), store.path("reports")
         )
         out.show(truncate=False)
+    spark.stop()
 
 
 if __name__ == "__main__":
