@@ -200,6 +200,41 @@ def monthly_revenue_by_segment(clean: DataFrame, scored: DataFrame) -> DataFrame
     return out.orderBy(F.col("month").asc_nulls_last(), "segment_label")
 
 
+def cohort_retention(clean: DataFrame) -> DataFrame:
+    """Customers of each first-purchase month still buying in each later month.
+
+    A customer's cohort is the calendar month of their first dated clean
+    line.  One row per cohort and month in which some of its customers bought:
+    ``months_since_first`` (0 for the cohort month), the active customers, the
+    cohort's size and the active share in percent, rounded half away from zero
+    to one decimal.  Undated lines count for nothing.
+
+    Lines are reduced to (customer, month) pairs map-side first, so the join
+    that attaches each customer's cohort has at most one row per customer and
+    month on either side.
+    """
+    months = (
+        clean.where(F.col("invoice_date").isNotNull())
+        .select("customer_id", _month().alias("month"))
+        .distinct()
+    )
+    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    active = months.join(first, "customer_id").groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("active_customers")
+    )
+    by_cohort = Window.partitionBy("cohort_month")
+    size = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("active_customers"))).over(by_cohort)
+    out = active.withColumn("cohort_size", size.cast("bigint"))
+    return out.select(
+        "cohort_month",
+        F.col("month").alias("activity_month"),
+        F.months_between(F.col("month"), F.col("cohort_month")).cast("int").alias("months_since_first"),
+        "active_customers",
+        "cohort_size",
+        ratio_half_up(F.col("active_customers"), F.col("cohort_size"), 1, 4, 100).alias("retention_pct"),
+    ).orderBy("cohort_month", "activity_month")
+
+
 def rule_cluster_crosstab(rule_segments: DataFrame, scored: DataFrame) -> DataFrame:
     """Customers per pair of today's rule label and the exported label.
 
@@ -309,3 +344,20 @@ SELECT CAST(date_trunc('month', c.invoice_date) AS DATE) AS month, s.segment_lab
 FROM clean c JOIN scored_customers s USING (customer_id)
 GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2
 """
+
+COHORT_RETENTION_SQL = f"""
+WITH m AS (
+    SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS month
+    FROM clean WHERE invoice_date IS NOT NULL
+), f AS (SELECT customer_id, min(month) AS cohort_month FROM m GROUP BY customer_id),
+a AS (
+    SELECT f.cohort_month, m.month, count(*) AS n
+    FROM m JOIN f USING (customer_id) GROUP BY 1, 2
+), s AS (SELECT cohort_month, n AS size FROM a WHERE month = cohort_month)
+SELECT a.cohort_month, a.month AS activity_month,
+       CAST(date_diff('month', a.cohort_month, a.month) AS INTEGER) AS months_since_first,
+       CAST(a.n AS BIGINT) AS active_customers, CAST(s.size AS BIGINT) AS cohort_size,
+       {_sql.ratio('a.n', 's.size', 1, 4, 100)} AS retention_pct
+FROM a JOIN s USING (cohort_month)
+ORDER BY 1, 2
+"""

@@ -256,6 +256,10 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.monthly_revenue(_clean(spark, data_dir))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.cohort_retention(_clean(spark, data_dir))
+
+
 def monthly_revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.monthly_revenue_by_segment(_clean(spark, data_dir), _scored(spark, data_dir))
 

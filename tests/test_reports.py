@@ -56,6 +56,7 @@ def test_line_reports_match_duckdb(spark, sf):
     assert_same_rows(
         insights.country_segments(scored, clean), con, with_clean(insights.COUNTRY_SEGMENTS_SQL, clean_sql)
     )
+    assert_same_rows(insights.cohort_retention(clean), con, with_clean(insights.COHORT_RETENTION_SQL, clean_sql))
 
 
 def test_lookups_match_duckdb(spark):
@@ -160,3 +161,18 @@ def test_approximate_reports_within_bounds(spark):
         assert count == sum(1 for m in spends if m >= threshold)
         positions = [i + 1 for i, m in enumerate(spends) if m == threshold]
         assert any(abs(p - decile * n / 10) <= 0.01 * n + 1 for p in positions)
+
+
+def test_cohort_retention_by_hand(spark):
+    from tests.handmade import handmade_lines
+
+    clean = cleaning.clean_transactions(handmade_lines(spark))
+    got = [tuple(r) for r in rows_of(insights.cohort_retention(clean))]
+    import datetime as dt
+
+    assert got == [
+        (dt.date(2020, 1, 1), dt.date(2020, 1, 1), 0, 1, 1, Decimal("100.0")),
+        (dt.date(2020, 2, 1), dt.date(2020, 2, 1), 0, 1, 1, Decimal("100.0")),
+        (dt.date(2020, 2, 1), dt.date(2020, 3, 1), 1, 1, 1, Decimal("100.0")),
+        (dt.date(2020, 3, 1), dt.date(2020, 3, 1), 0, 1, 1, Decimal("100.0")),
+    ]
