@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators.cleaning import drop_anonymous
-from shoplens.schemas import RAW_COLUMNS
+from shoplens.schemas import RAW_COLUMNS, RAW_LINE_SCHEMA
 from shoplens.sources.csv_files import read_transactions_csv
-from shoplens.sources.tables import append_table, table_has_rows
+from shoplens.sources.tables import append_table, create_table, table_has_rows
+
+
+def create_raw_table(spark: SparkSession, path: str) -> bool:
+    """Declare the empty, typed eight-column raw lines table unless it exists."""
+    return create_table(spark, path, RAW_LINE_SCHEMA)
 
 
 def load_raw_lines(spark: SparkSession, csv_path: str, raw_table: str) -> tuple[DataFrame, bool]:
@@ -20,5 +25,6 @@ def load_raw_lines(spark: SparkSession, csv_path: str, raw_table: str) -> tuple[
     if table_has_rows(spark, raw_table):
         return spark.read.parquet(raw_table).select(*RAW_COLUMNS), False
     lines = drop_anonymous(read_transactions_csv(spark, csv_path))
+    create_raw_table(spark, raw_table)
     append_table(lines, raw_table)
     return spark.read.parquet(raw_table).select(*RAW_COLUMNS), True

@@ -83,3 +83,63 @@ def table_has_rows(spark: SparkSession, path: str) -> bool:
 def table_preview(df: DataFrame, n: int = 10) -> DataFrame:
     """Any ``n`` rows of a table, unchanged, for a quick look."""
     return df.limit(n)
+
+
+def create_table(spark: SparkSession, path: str, schema) -> bool:
+    """Declare an empty table with ``schema`` at ``path`` unless one exists.
+
+    Returns True when the table was created.
+    """
+    jvm = spark._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(hadoop_path):
+        return False
+    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+    return True
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Scan a whole database table over JDBC.
+
+    With ``partition_column`` and its bounds the scan is split into
+    ``num_partitions`` range queries that run in parallel; without them a
+    single task reads the table.
+    """
+    props = dict(properties or {})
+    if partition_column:
+        return spark.read.jdbc(
+            url,
+            table,
+            column=partition_column,
+            lowerBound=lower_bound,
+            upperBound=upper_bound,
+            numPartitions=num_partitions,
+            properties=props,
+        )
+    return spark.read.jdbc(url, table, properties=props)
+
+
+def write_jdbc_table(
+    df: DataFrame,
+    url: str,
+    table: str,
+    mode: str = "append",
+    properties: dict[str, str] | None = None,
+    batch_size: int = 5000,
+) -> None:
+    """Append to (``mode="append"``) or replace (``"overwrite"``) a database
+    table over JDBC, inserting ``batch_size`` rows per round trip from every
+    task."""
+    props = dict(properties or {})
+    props.setdefault("batchsize", str(batch_size))
+    df.write.jdbc(url, table, mode=mode, properties=props)

@@ -70,3 +70,16 @@ def test_scored_export_round_trip(spark, scratch):
     with pytest.raises(FileNotFoundError, match="run the segmentation first"):
         csv_files.read_scored_csv(spark, os.path.join(scratch, "nothing"))
     assert Decimal(str(rows_of(back)[0][3])).as_tuple().exponent >= -2
+
+
+def test_create_raw_table_declares_empty_typed_table(spark, scratch):
+    from shoplens.schemas import RAW_LINE_SCHEMA
+    from shoplens.sources.raw_lines import create_raw_table
+
+    path = os.path.join(scratch, "declared_raw")
+    assert create_raw_table(spark, path)
+    assert not create_raw_table(spark, path)
+    table = spark.read.parquet(path)
+    assert table.count() == 0
+    assert [f.name for f in table.schema.fields] == [f.name for f in RAW_LINE_SCHEMA.fields]
+    assert not table_has_rows(spark, path)
