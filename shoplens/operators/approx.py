@@ -68,18 +68,16 @@ def approx_revenue_deciles(scored: DataFrame) -> DataFrame:
     spend = scored.select(money(F.col("monetary")).alias("monetary"))
     probs = [round(1 - d / 10, 1) for d in range(1, 10)]
     cuts = spend.agg(
-        F.percentile_approx(F.col("monetary").cast("double"), probs, QUANTILE_ACCURACY).alias("_t")
-    )
-    joined = spend.crossJoin(F.broadcast(cuts))
+        F.percentile_approx(F.col("monetary").cast("double"), probs, QUANTILE_ACCURACY)
+    ).scalar()
     sums = []
     for d in range(1, 10):
-        t = F.col("_t")[d - 1]
-        at_or_above = F.col("monetary").cast("double") >= t
+        at_or_above = F.col("monetary").cast("double") >= cuts[d - 1]
         sums += [
             F.count_if(at_or_above).alias(f"c{d}"),
             F.sum(F.when(at_or_above, cents(F.col("monetary")))).alias(f"s{d}"),
         ]
-    totals = joined.groupBy(F.col("_t")).agg(*sums, F.sum(cents(F.col("monetary"))).alias("_all"))
+    totals = spend.agg(*sums, F.sum(cents(F.col("monetary"))).alias("_all")).withColumn("_t", cuts)
     rows = F.explode(
         F.array(
             *[

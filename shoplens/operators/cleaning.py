@@ -103,8 +103,8 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
         *[F.count_if(rule).alias(name) for name, rule in rules.items()],
         F.count_if(any_failed).alias("failed_any"),
     )
-    clean_count = clean_transactions(raw).agg(F.count(F.lit(1)).alias("clean_lines"))
-    both = counts.crossJoin(clean_count).withColumn(
+    clean_count = clean_transactions(raw).agg(F.count(F.lit(1))).scalar()
+    both = counts.withColumn("clean_lines", clean_count).withColumn(
         "duplicate_surplus",
         F.col("raw_lines") - F.col("failed_any") - F.col("clean_lines"),
     )

@@ -52,26 +52,16 @@ def with_features(rfm: DataFrame) -> DataFrame:
         ).otherwise(value)
         logs[feature] = F.log1p(F.greatest(checked, F.lit(0.0)))
     logged = rfm.withColumns({"_l_" + name: expr for name, expr in logs.items()})
-    stats = logged.agg(
-        *[
-            agg
-            for name in FEATURES
-            for agg in (
-                F.avg("_l_" + name).alias("_mean_" + name),
-                F.stddev_pop("_l_" + name).alias("_sd_" + name),
-                (F.max("_l_" + name) == F.min("_l_" + name)).alias("_const_" + name),
-            )
-        ]
-    )
-    joined = logged.crossJoin(F.broadcast(stats))
-    scaled = {
-        name: F.when(F.col("_const_" + name), F.lit(0.0)).otherwise(
-            (F.col("_l_" + name) - F.col("_mean_" + name)) / F.col("_sd_" + name)
-        )
-        for name in FEATURES
-    }
-    helper = [c for c in joined.columns if c.startswith(("_l_", "_mean_", "_sd_", "_const_"))]
-    return joined.withColumns(scaled).drop(*helper)
+    # Means, deviations and constancy are scalar subqueries over all
+    # customers; Spark merges them into one aggregate that runs once.
+    scaled = {}
+    for name in FEATURES:
+        value = F.col("_l_" + name)
+        mean = logged.agg(F.avg(value)).scalar()
+        sd = logged.agg(F.stddev_pop(value)).scalar()
+        constant = logged.agg(F.max(value) == F.min(value)).scalar()
+        scaled[name] = F.when(constant, F.lit(0.0)).otherwise((value - mean) / sd)
+    return logged.withColumns(scaled).drop(*["_l_" + name for name in FEATURES])
 
 
 def rfm_features(rfm: DataFrame) -> DataFrame:

@@ -120,16 +120,13 @@ def high_value_at_risk(scored: DataFrame, label: str = "At Risk", n: int = 50) -
     mean spend of all customers, highest first.
 
     "Above the mean" is tested exactly as spend x count > total spend, in
-    cents, against a one-row aggregate.
+    cents; the total and the count are scalar subqueries computed once.
     """
     spend = _spend(scored)
-    totals = spend.agg(
-        F.sum(cents(F.col("monetary"))).alias("_total"), F.count(F.lit(1)).alias("_count")
-    )
-    above = (
-        spend.where(F.col("segment_label") == F.lit(label))
-        .crossJoin(F.broadcast(totals))
-        .where(cents(F.col("monetary")) * F.col("_count") > F.col("_total"))
+    total = spend.agg(F.sum(cents(F.col("monetary")))).scalar()
+    count = spend.agg(F.count(F.lit(1))).scalar()
+    above = spend.where(
+        (F.col("segment_label") == F.lit(label)) & (cents(F.col("monetary")) * count > total)
     )
     return (
         above.orderBy(F.col("monetary").desc(), F.col("customer_id").asc())

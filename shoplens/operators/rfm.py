@@ -48,12 +48,12 @@ def rfm_from_orders(orders: DataFrame) -> DataFrame:
     """Customer metrics from the per-customer order summary.
 
     The reference date is the latest purchase over all customers, taken from
-    the summary itself rather than by a second scan of the lines.  It is one
-    row, so the join is a broadcast nested loop with no shuffle.
+    the summary itself rather than by a second scan of the lines, as an
+    uncorrelated scalar subquery: it runs once and its value is inlined.
     """
-    ref = orders.agg(F.max("last_purchase_date").alias("_max_date"))
-    recency = F.timestamp_diff("DAY", F.col("last_purchase_date"), F.col("_max_date"))
-    return orders.crossJoin(F.broadcast(ref)).select(
+    max_date = orders.agg(F.max("last_purchase_date")).scalar()
+    recency = F.timestamp_diff("DAY", F.col("last_purchase_date"), max_date)
+    return orders.select(
         "customer_id",
         recency.cast("int").alias("recency_days"),
         "frequency",
