@@ -16,6 +16,11 @@ Counts of distinct customers and invoices are not summed per batch: each is a
 separate de-duplication of (month, customer) or (month, invoice) pairs that
 feeds one streaming aggregation, which emits the full current figures of every
 month or customer a batch touched.
+
+A dominant customer makes its (month, customer) pair hot.  Pairs are therefore
+de-duplicated in two stages: first per pair and salt bucket (a hash of another
+column spreads the hot pair's rows over many tasks), then per pair, which sees
+at most ``SALT_BUCKETS`` rows of any pair over the whole stream.
 """
 
 from __future__ import annotations
@@ -32,6 +37,27 @@ from shoplens.schemas import CLEAN_COLUMNS
 from shoplens.streaming.state_tables import read_state, upsert_state, write_state
 
 
+# Buckets a hot key's rows are spread over before its final de-duplication.
+SALT_BUCKETS = 16
+
+
+def distinct_keys(df: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
+    """First occurrence of every combination of ``keys`` in a stream, skew-safe.
+
+    The first de-duplication is keyed on the keys plus a salt bucket taken
+    from ``spread_by``, so the rows of one hot key land in up to
+    ``SALT_BUCKETS`` tasks; the second keeps one row per key from at most that
+    many survivors.
+    """
+    salt = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(SALT_BUCKETS))
+    return (
+        df.withColumn("_salt", salt)
+        .dropDuplicates([*keys, "_salt"])
+        .dropDuplicates(keys)
+        .select(*keys)
+    )
+
+
 def clean_line_candidates(lines: DataFrame) -> DataFrame:
     """Valid, typed lines of a stream, before de-duplication."""
     return normalize_types(filter_valid_lines(lines)).select(*CLEAN_COLUMNS)
@@ -81,17 +107,14 @@ def monthly_figures_stream(lines: DataFrame) -> DataFrame:
         F.lit(0).cast("long").alias("customers"),
         F.lit(0).cast("long").alias("orders"),
     )
-    customers = (
-        clean.select(_month().alias("month"), "customer_id")
-        .dropDuplicates(["month", "customer_id"])
-        .select("month", F.lit(0).cast("decimal(20,2)").alias("revenue"),
-                F.lit(1).cast("long").alias("customers"), F.lit(0).cast("long").alias("orders"))
+    dated = clean.withColumn("month", _month())
+    customers = distinct_keys(dated, ["month", "customer_id"], "invoice_no").select(
+        "month", F.lit(0).cast("decimal(20,2)").alias("revenue"),
+        F.lit(1).cast("long").alias("customers"), F.lit(0).cast("long").alias("orders"),
     )
-    orders = (
-        clean.select(_month().alias("month"), "invoice_no")
-        .dropDuplicates(["month", "invoice_no"])
-        .select("month", F.lit(0).cast("decimal(20,2)").alias("revenue"),
-                F.lit(0).cast("long").alias("customers"), F.lit(1).cast("long").alias("orders"))
+    orders = distinct_keys(dated, ["month", "invoice_no"], "stock_code").select(
+        "month", F.lit(0).cast("decimal(20,2)").alias("revenue"),
+        F.lit(0).cast("long").alias("customers"), F.lit(1).cast("long").alias("orders"),
     )
     return (
         revenue.unionByName(customers)
@@ -132,8 +155,7 @@ def customer_summary_stream(lines: DataFrame) -> DataFrame:
         F.lit(0).cast("long").alias("invoices"),
     )
     invoices = (
-        clean.select("customer_id", "invoice_no")
-        .dropDuplicates(["customer_id", "invoice_no"])
+        distinct_keys(clean, ["customer_id", "invoice_no"], "stock_code")
         .select(
             "customer_id",
             F.lit(None).cast("timestamp_ntz").alias("last"),
