@@ -21,7 +21,15 @@ def customer_number(text: Column) -> Column:
     from zero to a whole.  Under ANSI mode a text that is not a number makes the
     job fail instead of silently dropping the customer.
     """
-    return F.round(F.trim(text).cast("decimal(38,18)"), 0).cast("bigint")
+    trimmed = F.trim(text)
+    # Fast path for the export's usual forms, "20386.0" and "20386": plain
+    # digits parse straight to bigint; anything else takes the exact decimal
+    # route, where a text that is not a number raises.
+    digits = F.when(
+        trimmed.endswith(".0"), trimmed.substr(F.lit(1), F.length(trimmed) - F.lit(2))
+    ).otherwise(trimmed)
+    exact = F.round(trimmed.cast("decimal(38,18)"), 0).cast("bigint")
+    return F.coalesce(digits.try_cast("bigint"), exact)
 
 
 def _decimal_digit_tables() -> tuple[str, str]:
