@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import duck_sql as _sql
 from shoplens.functions.numeric import cents, money, ratio_half_up
+from shoplens.functions.ranking import with_positions
 from shoplens.operators.cleaning import line_amount
 from shoplens.operators.rfm import latest_customer_country
 
@@ -232,6 +233,67 @@ def cohort_retention(clean: DataFrame) -> DataFrame:
     ).orderBy("cohort_month", "activity_month")
 
 
+def invoice_gaps(clean: DataFrame) -> DataFrame:
+    """Days between each customer's consecutive invoices (``customer_id``, ``gap_days``).
+
+    An invoice's time is its earliest dated line; invoices are ordered by time,
+    then number.  Consecutive invoices are found without a per-customer window
+    (one customer may hold a large share of all invoices): every invoice gets
+    its position in the global order (customer, time, number), computed by the
+    distributed ranking, and is joined to the invoice one position earlier.
+    The join key is unique, so the join is balanced whatever the skew.  Gaps
+    are whole 24-hour periods.
+    """
+    invoices = (
+        clean.where(F.col("invoice_date").isNotNull())
+        .groupBy("customer_id", "invoice_no")
+        .agg(F.min("invoice_date").alias("t"))
+    )
+    ordered = with_positions(
+        invoices, [F.col("customer_id").asc(), F.col("t").asc(), F.col("invoice_no").asc()], position="_pos"
+    )
+    earlier = ordered.select(
+        F.col("customer_id").alias("_prev_customer"),
+        F.col("t").alias("_prev_t"),
+        (F.col("_pos") + F.lit(1)).alias("_pos"),
+    )
+    pairs = ordered.join(earlier, "_pos").where(F.col("customer_id") == F.col("_prev_customer"))
+    return pairs.select(
+        "customer_id",
+        F.timestamp_diff("DAY", F.col("_prev_t"), F.col("t")).cast("int").alias("gap_days"),
+    )
+
+
+def repeat_purchase_gaps(clean: DataFrame, scored: DataFrame) -> DataFrame:
+    """Distribution of days between consecutive invoices per segment label.
+
+    One row per label with gaps: how many gaps, their mean (one decimal) and
+    exact interpolated quartiles rounded half away from zero, which time
+    win-back contacts against each segment's usual rhythm.  Gaps are reduced
+    to a per-customer histogram before the join with the labels, and the
+    quartiles are weighted by it, so no task ever holds one customer's gaps.
+    """
+    histogram = invoice_gaps(clean).groupBy("customer_id", "gap_days").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    labelled = histogram.join(scored.select("customer_id", "segment_label"), "customer_id")
+    quart = F.percentile(F.col("gap_days"), [0.25, 0.5, 0.75], F.col("_n"))
+    per_label = labelled.groupBy("segment_label").agg(
+        F.sum("_n").cast("bigint").alias("gaps"),
+        F.sum(F.col("gap_days").cast("long") * F.col("_n")).alias("_total"),
+        quart.alias("_q"),
+    )
+    return per_label.select(
+        "segment_label",
+        "gaps",
+        ratio_half_up(F.col("_total"), F.col("gaps"), 1, 10).alias("avg_gap_days"),
+        *[
+            F.round(F.col("_q")[i], 0).cast("int").alias(name)
+            for i, name in enumerate(("p25_gap_days", "median_gap_days", "p75_gap_days"))
+        ],
+    ).orderBy("median_gap_days", "segment_label")
+
+
 def rule_cluster_crosstab(rule_segments: DataFrame, scored: DataFrame) -> DataFrame:
     """Customers per pair of today's rule label and the exported label.
 
@@ -358,3 +420,23 @@ SELECT a.cohort_month, a.month AS activity_month,
 FROM a JOIN s USING (cohort_month)
 ORDER BY 1, 2
 """
+
+REPEAT_PURCHASE_GAPS_SQL = f"""
+WITH inv AS (
+    SELECT customer_id, invoice_no, min(invoice_date) AS t
+    FROM clean WHERE invoice_date IS NOT NULL GROUP BY 1, 2
+), g AS (
+    SELECT customer_id,
+           date_sub('day', lag(t) OVER (PARTITION BY customer_id ORDER BY t, invoice_no), t) AS gap
+    FROM inv
+), l AS (
+    SELECT s.segment_label, g.gap FROM g JOIN scored_customers s USING (customer_id)
+    WHERE g.gap IS NOT NULL
+)
+SELECT segment_label, CAST(count(*) AS BIGINT) AS gaps,
+       {_sql.ratio('sum(gap)', 'count(*)', 1, 10)} AS avg_gap_days,
+       CAST(round(quantile_cont(gap, 0.25)) AS INTEGER) AS p25_gap_days,
+       CAST(round(quantile_cont(gap, 0.5)) AS INTEGER) AS median_gap_days,
+       CAST(round(quantile_cont(gap, 0.75)) AS INTEGER) AS p75_gap_days
+FROM l GROUP BY segment_label ORDER BY median_gap_days, segment_label
+"""

@@ -259,6 +259,10 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.cohort_retention(_clean(spark, data_dir))
 
 
+def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.repeat_purchase_gaps(_clean(spark, data_dir), _scored(spark, data_dir))
+
+
 def monthly_revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.monthly_revenue_by_segment(_clean(spark, data_dir), _scored(spark, data_dir))
 

@@ -57,6 +57,10 @@ def test_line_reports_match_duckdb(spark, sf):
         insights.country_segments(scored, clean), con, with_clean(insights.COUNTRY_SEGMENTS_SQL, clean_sql)
     )
     assert_same_rows(insights.cohort_retention(clean), con, with_clean(insights.COHORT_RETENTION_SQL, clean_sql))
+    assert_same_rows(
+        insights.repeat_purchase_gaps(clean, scored), con,
+        with_clean(insights.REPEAT_PURCHASE_GAPS_SQL, clean_sql),
+    )
 
 
 def test_lookups_match_duckdb(spark):
@@ -176,3 +180,19 @@ def test_cohort_retention_by_hand(spark):
         (dt.date(2020, 2, 1), dt.date(2020, 3, 1), 1, 1, 1, Decimal("100.0")),
         (dt.date(2020, 3, 1), dt.date(2020, 3, 1), 0, 1, 1, Decimal("100.0")),
     ]
+
+
+def test_invoice_gaps_by_hand(spark):
+    from tests.handmade import handmade_lines
+
+    rows = [
+        ("1", "A", "x", 1, "2020-01-01 10:00", 1.0, "7", "UK"),
+        ("2", "A", "x", 1, "2020-01-03 09:00", 1.0, "7", "UK"),
+        ("3", "A", "x", 1, "2020-01-03 09:00", 1.0, "7", "UK"),
+        ("4", "A", "x", 1, "2020-02-03 12:00", 1.0, "7", "UK"),
+        ("5", "A", "x", 1, "2020-01-02 10:00", 1.0, "8", "UK"),
+        ("6", "A", "x", 1, None, 1.0, "8", "UK"),
+    ]
+    clean = cleaning.clean_transactions(handmade_lines(spark, rows))
+    got = sorted(rows_of(insights.invoice_gaps(clean)))
+    assert got == [(7, 0), (7, 1), (7, 31)]
