@@ -133,6 +133,7 @@ def test_half_even_averages(spark):
 
 
 def test_typed_lookups(spark):
+    # Made-up typed inputs, including deliberately malformed ones.
     requests = spark.createDataFrame(
         [(1, "2"), (2, "2.9"), (3, "99"), (4, "abc"), (5, "nan"), (6, " 2 "), (7, "２"),
          (8, "1e999"), (9, "12,5"), (10, ""), (11, None), (12, "   "), (13, "-inf"), (14, "2e0")],
