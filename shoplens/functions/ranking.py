@@ -46,8 +46,14 @@ def with_positions(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # range partitions; merged partitions stay in range order, so positions
+    # remain correct and small inputs do not pay for empty tasks.
+    if num_partitions:
+        ranged = df.repartitionByRange(num_partitions, *order)
+    else:
+        ranged = df.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order)
     numbered = ranged.withColumn("_rk_rowid", F.monotonically_increasing_id()).checkpoint(eager=True)
 
     partition = F.shiftright(F.col("_rk_rowid"), _LOCAL_BITS)

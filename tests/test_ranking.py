@@ -38,3 +38,19 @@ def test_quintile_of_rank_for_seven(spark):
     df = spark.range(1, 8).select(F.col("id").alias("r"))
     got = [r[0] for r in rows_of(df.orderBy("r").select(quintile_of_rank(F.col("r"), F.lit(7))))]
     assert got == [1, 1, 2, 3, 4, 5, 5]
+
+
+def test_positions_with_adaptive_partition_sizing(spark):
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        df = spark.range(5001).select(F.col("id").alias("customer_id"), (F.col("id") % 7).alias("m"))
+        order = [F.col("m").asc(), F.col("customer_id").desc()]
+        got = sorted((r["customer_id"], r["pos"]) for r in with_positions(df, order, position="pos").collect())
+        want = sorted(
+            (r["customer_id"], r["pos"])
+            for r in df.withColumn("pos", F.row_number().over(Window.orderBy(*order))).collect()
+        )
+        assert got == want
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
