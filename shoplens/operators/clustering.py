@@ -370,7 +370,7 @@ def cluster_customers(rfm: DataFrame, ks: tuple[int, ...] = DEFAULT_KS, **kwargs
     The winning clustering of the sweep is reused, not fitted again.  Fails on
     a null recency.
     """
-    featured = with_features(rfm).persist()
+    featured = with_features(rfm)
     results = sweep_k(featured.select("customer_id", *FEATURES), ks, **kwargs)
     best = next(r for r in results if r.chosen)
     return featured.select(*rfm.columns, best.model.assign().alias("segment"))

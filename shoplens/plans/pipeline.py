@@ -60,7 +60,7 @@ def score_and_cluster(rfm: DataFrame, **sweep_options) -> tuple[DataFrame, list[
     share a label.  The names table has one row per cluster and is broadcast.
     """
     quint = scoring.rfm_quintile_scores(rfm)
-    featured = clustering.with_features(quint).persist()
+    featured = clustering.with_features(quint)
     results = clustering.sweep_k(featured.select("customer_id", *clustering.FEATURES), **sweep_options)
     best = next(r for r in results if r.chosen)
     clustered = featured.select(*quint.columns, best.model.assign().alias("segment"))
