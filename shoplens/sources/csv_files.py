@@ -109,15 +109,16 @@ def export_scored_csv(scored: DataFrame, path: str, single_file: bool = False) -
 
 def read_scored_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the scored-customer export back with its nine typed columns,
-    matching columns by header name.  A missing export is an error that names
-    the path."""
+    matching columns by header name (their order in the file does not
+    matter).  A missing export is an error that names the path."""
     if not _path_exists(spark, path):
         raise FileNotFoundError(
             f"scored customer export not found at {path}; run the segmentation first"
         )
-    df = (
-        spark.read.schema(SCORED_EXPORT_SCHEMA)
-        .options(header=True, enforceSchema=False, mode="FAILFAST", escape='"')
-        .csv(path)
+    text = spark.read.options(header=True, mode="FAILFAST", escape='"').csv(path)
+    missing = [f.name for f in SCORED_EXPORT_SCHEMA.fields if f.name not in text.columns]
+    if missing:
+        raise ValueError(f"{path}: the export lacks the columns {', '.join(missing)}")
+    return text.select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCORED_EXPORT_SCHEMA.fields]
     )
-    return df

@@ -83,3 +83,17 @@ def test_create_raw_table_declares_empty_typed_table(spark, scratch):
     assert table.count() == 0
     assert [f.name for f in table.schema.fields] == [f.name for f in RAW_LINE_SCHEMA.fields]
     assert not table_has_rows(spark, path)
+
+
+def test_scored_export_matches_columns_by_name(spark, scratch):
+    folder = os.path.join(scratch, "reordered")
+    os.makedirs(folder)
+    _write(
+        folder,
+        "part-0.csv",
+        "segment_label,customer_id,recency_days,frequency,monetary,R_score,F_score,M_score,segment\n"
+        "At Risk,20386,12,3,45.5,2,3,4,1\n",
+        encoding="utf-8",
+    )
+    rows = rows_of(csv_files.read_scored_csv(spark, folder))
+    assert rows == [(20386, 12, 3, 45.5, 2, 3, 4, 1, "At Risk")]
