@@ -128,3 +128,27 @@ def test_label_tables_match_duckdb(spark):
     assert_same_rows(labels.name_segments(labels.cluster_profile(scored)), con, labels.NAME_SEGMENTS_SQL)
     assert_same_rows(labels.label_customers(scored), con, labels.LABEL_CUSTOMERS_SQL)
     assert_same_rows(clustering.smallest_cluster_share(scored), con, clustering.SMALLEST_CLUSTER_SHARE_SQL)
+
+
+def test_cluster_customers_laws(spark):
+    from shoplens.operators import cleaning, rfm
+    from shoplens.sources.tables import read_invoice_lines
+
+    metrics = rfm.rfm_table(cleaning.clean_transactions(read_invoice_lines(spark, data_dir("sf0.001"))))
+    clustered = clustering.cluster_customers(metrics, n_init=2).cache()
+    rows = rows_of(clustered)
+    assert len(rows) == metrics.count()
+    segments = {r[4] for r in rows}
+    assert 3 <= len(segments) <= 6 and segments == set(range(len(segments)))
+    features = clustering.rfm_features(metrics).join(clustered.select("customer_id", "segment"), "customer_id").collect()
+    sums = {}
+    for r in features:
+        acc = sums.setdefault(r["segment"], [0.0, 0.0, 0.0, 0])
+        for i, f in enumerate(clustering.FEATURES):
+            acc[i] += r[f]
+        acc[3] += 1
+    centres = {s: [a[i] / a[3] for i in range(3)] for s, a in sums.items()}
+    for r in features:
+        x = [r[f] for f in clustering.FEATURES]
+        d = {s: sum((x[i] - c[i]) ** 2 for i in range(3)) ** 0.5 for s, c in centres.items()}
+        assert d[r["segment"]] <= min(d.values()) * (1 + 1e-6) + 1e-9

@@ -197,3 +197,38 @@ def test_invoice_gaps_by_hand(spark):
     clean = cleaning.clean_transactions(handmade_lines(spark, rows))
     got = sorted(rows_of(insights.invoice_gaps(clean)))
     assert got == [(7, 0), (7, 1), (7, 31)]
+
+
+def test_approximate_quartiles_and_country_counts(spark):
+    sf = data_dir("sf0.01")
+    scored = read_scored_customers(spark, sf).cache()
+    by_label = {}
+    for label, recency in ((r[8], r[1]) for r in rows_of(scored)):
+        by_label.setdefault(label, []).append(recency)
+    for label, p25, p50, p75 in rows_of(approx.approx_recency_percentiles(scored)):
+        values = by_label[label]
+        m = len(values)
+        for p, v in ((0.25, p25), (0.5, p50), (0.75, p75)):
+            assert v in values
+            assert sum(1 for x in values if x < v) <= p * m + 0.01 * m
+            assert sum(1 for x in values if x <= v) >= p * m - 0.01 * m
+    clean = cleaning.clean_transactions(read_invoice_lines(spark, sf)).cache()
+    exact = {}
+    for country, customer in ((r[6], r[0]) for r in rows_of(clean)):
+        exact.setdefault(country, set()).add(customer)
+    rows = rows_of(approx.approx_country_customers(clean))
+    assert {r[0] for r in rows} == set(exact)
+    for country, customers, _ in rows:
+        assert abs(customers - len(exact[country])) <= 0.05 * len(exact[country])
+
+
+def test_preview_rows_come_from_the_table(spark):
+    from collections import Counter
+
+    from shoplens.sources.tables import table_preview
+
+    lines = read_invoice_lines(spark, data_dir("sf0.001"))
+    preview = Counter(rows_of(table_preview(lines)))
+    assert sum(preview.values()) == 10
+    table = Counter(rows_of(lines))
+    assert all(table[row] >= k for row, k in preview.items())
