@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.timestamps import wall_clock_micros
 from shoplens.operators.cleaning import line_amount
+from shoplens.session import ensure_checkpoint_dir
 
 
 def invoice_totals(clean: DataFrame) -> DataFrame:
@@ -68,7 +70,14 @@ def rfm_table(clean: DataFrame) -> DataFrame:
     the reference date, rounded down: 2020-01-01 18:00 to 2020-03-02 09:00 is
     60 days.  The latest buyer has 0.
     """
-    return rfm_from_orders(customer_orders(clean))
+    spark = clean.sparkSession
+    ensure_checkpoint_dir(spark)
+    # The order summary is read twice (for the reference date and for the
+    # rows); a reliable checkpoint computes it once from the lines, keeps a
+    # copy on shared storage that survives a lost executor, and cuts the
+    # lineage back to the raw lines.
+    orders = customer_orders(clean).checkpoint(eager=True)
+    return rfm_from_orders(orders)
 
 
 def latest_customer_country(clean: DataFrame) -> DataFrame:
@@ -79,9 +88,9 @@ def latest_customer_country(clean: DataFrame) -> DataFrame:
     aggregation picks the line with ``min`` over a struct key, which merges
     map-side, so a customer with very many lines costs no more than any other.
     """
-    far_future = F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")
-    lateness = F.coalesce(
-        F.timestamp_diff("MICROSECOND", F.col("invoice_date"), far_future), F.lit(-1).cast("long")
+    # Smaller is later; an undated line sorts before every dated one.
+    lateness = F.when(F.col("invoice_date").isNull(), F.lit(-(2**62))).otherwise(
+        -wall_clock_micros(F.col("invoice_date"))
     )
     key = F.struct(
         lateness.alias("k"),

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.functions.timestamps import us_date_time
 from shoplens.schemas import RAW_COLUMNS, RAW_LINE_SCHEMA, SCORED_EXPORT_SCHEMA
 
 # Field texts the shop's tools write for a missing value.
 NULL_TOKENS = ("NA", "N/A", "NULL", "nan")
 
-# Date formats found in invoice exports: ISO first, then the US spreadsheet form.
-DATE_FORMATS = ("yyyy-MM-dd HH:mm:ss", "M/d/yyyy H:mm")
+# Invoice dates are read as ISO text ('2023-01-06 09:05:00') or in the US
+# spreadsheet form ('1/6/2023 9:05'), both without a zone.
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -34,10 +35,7 @@ def _as_null(text):
 
 
 def _parse_date(text):
-    parsed = F.coalesce(
-        text.try_cast("timestamp_ntz"),
-        *[F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz") for fmt in DATE_FORMATS],
-    )
+    parsed = F.coalesce(text.try_cast("timestamp_ntz"), us_date_time(text))
     return F.when(
         text.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit("unreadable invoice date: "), text)),

@@ -155,3 +155,38 @@ def test_scores_match_duckdb(spark):
         scoring.rfm_rule_segments(scoring.rfm_ntile_scores(metrics)), con, scoring.RFM_RULE_SEGMENTS_SQL
     )
     assert_same_rows(scoring.score_method_crosstab(metrics), con, scoring.SCORE_METHOD_CROSSTAB_SQL)
+
+
+def test_results_ignore_the_session_time_zone(spark, scratch):
+    import os
+
+    from shoplens.sources.csv_files import read_transactions_csv
+
+    # Made-up lines around a daylight-saving change in New York (2020-03-08).
+    rows = [
+        ("1", "A", "x", 1, "2020-03-08 02:30", 1.0, "7", "Spain"),
+        ("2", "A", "x", 1, "2020-03-08 03:10", 1.0, "7", "Italy"),
+        ("3", "A", "x", 1, "2020-03-07 12:00", 1.0, "8", "Malta"),
+        ("4", "A", "x", 1, "2020-03-09 12:00", 1.0, "8", "Malta"),
+    ]
+    path = os.path.join(scratch, "dst.csv")
+    with open(path, "w", encoding="latin-1") as fh:
+        fh.write("a,b,c,d,e,f,g,h\n1,A,x,1,3/8/2020 2:30,1.0,7,UK\n")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    outcomes = []
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            clean = cleaning.clean_transactions(handmade_lines(spark, rows))
+            outcomes.append(
+                (
+                    sorted(rows_of(rfm.latest_customer_country(clean))),
+                    sorted(rows_of(rfm.rfm_table(clean))),
+                    rows_of(read_transactions_csv(spark, path).select("invoice_date")),
+                )
+            )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert outcomes[0] == outcomes[1]
+    assert outcomes[0][0] == [(7, "Italy"), (8, "Malta")]
+    assert outcomes[0][2] == [(dt.datetime(2020, 3, 8, 2, 30),)]
