@@ -124,24 +124,38 @@ def rfm_rule_segments(tiles: DataFrame) -> DataFrame:
 def score_method_crosstab(rfm: DataFrame) -> DataFrame:
     """How often each quintile score meets each tile score, per metric.
 
-    Both scorings run over the same customer metrics; the join on the unique
-    ``customer_id`` pairs them.  For each metric the counts add up to the
-    number of customers.
+    Both scorings come from one set of rankings: frequency and spend are
+    ranked ascending with ties by id for both, so their positions are shared;
+    recency needs its ascending and its descending order.  For each metric
+    the counts add up to the number of customers.
     """
-    quint = rfm_quintile_scores(rfm).select(
-        "customer_id", F.col("R_score").alias("q_r"), F.col("F_score").alias("q_f"),
-        F.col("M_score").alias("q_m"),
-    )
-    tiles = rfm_ntile_scores(rfm).select(
-        "customer_id", F.col("r_score").alias("t_r"), F.col("f_score").alias("t_f"),
-        F.col("m_score").alias("t_m"),
-    )
-    pairs = quint.join(tiles, "customer_id").select(
+    df = _require_recency(rfm)
+    df = _ranked(df, "recency_days", True, "_r_up")
+    df = _ranked(df, "recency_days", False, "_r_down")
+    df = _ranked(df, "frequency", True, "_f_up")
+    df = _ranked(df, "monetary", True, "_m_up")
+
+    def pair(metric: str, quintile, tile):
+        return F.struct(F.lit(metric).alias("metric"), quintile.alias("q"), tile.alias("t"))
+
+    pairs = df.select(
         F.explode(
             F.array(
-                F.struct(F.lit("recency").alias("metric"), F.col("q_r").alias("q"), F.col("t_r").alias("t")),
-                F.struct(F.lit("frequency").alias("metric"), F.col("q_f").alias("q"), F.col("t_f").alias("t")),
-                F.struct(F.lit("monetary").alias("metric"), F.col("q_m").alias("q"), F.col("t_m").alias("t")),
+                pair(
+                    "recency",
+                    F.lit(6) - quintile_of_rank(F.col("_r_up"), F.col("_n__r_up")),
+                    tile_of_position(F.col("_r_down"), F.col("_n__r_down"), 5),
+                ),
+                pair(
+                    "frequency",
+                    quintile_of_rank(F.col("_f_up"), F.col("_n__f_up")),
+                    tile_of_position(F.col("_f_up"), F.col("_n__f_up"), 5),
+                ),
+                pair(
+                    "monetary",
+                    quintile_of_rank(F.col("_m_up"), F.col("_n__m_up")),
+                    tile_of_position(F.col("_m_up"), F.col("_n__m_up"), 5),
+                ),
             )
         ).alias("p")
     )
