@@ -11,7 +11,7 @@ import pytest
 from shoplens.functions.duck_sql import with_clean
 from shoplens.operators import cleaning, insights, reports, rfm, scoring
 from shoplens.operators.dashboard import top_customer_share
-from shoplens.sources.tables import read_invoice_lines
+from shoplens.sources.tables import read_invoice_lines, read_scored_customers
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of
 from tests.handmade import handmade_lines
 
@@ -137,6 +137,7 @@ def test_clean_lines_and_metrics_match_duckdb(spark, sf):
         with_clean(rfm.LATEST_CUSTOMER_COUNTRY_SQL, cleaning.CLEAN_LINES_SQL),
     )
     assert_same_rows(cleaning.cleaning_audit(lines), con, cleaning.CLEANING_AUDIT_SQL)
+    assert_same_rows(rfm.reference_date(clean), con, with_clean(rfm.REFERENCE_DATE_SQL, cleaning.CLEAN_LINES_SQL))
 
 
 def test_audit_adds_up(spark):
@@ -155,6 +156,9 @@ def test_scores_match_duckdb(spark):
         scoring.rfm_rule_segments(scoring.rfm_ntile_scores(metrics)), con, scoring.RFM_RULE_SEGMENTS_SQL
     )
     assert_same_rows(scoring.score_method_crosstab(metrics), con, scoring.SCORE_METHOD_CROSSTAB_SQL)
+    scored = read_scored_customers(spark, data_dir("sf0.01"))
+    rules = scoring.rfm_rule_segments(scoring.rfm_ntile_scores(metrics))
+    assert_same_rows(insights.rule_cluster_crosstab(rules, scored), con, scoring.RULE_CLUSTER_CROSSTAB_SQL)
 
 
 def test_results_ignore_the_session_time_zone(spark, scratch):

@@ -127,6 +127,11 @@ def test_label_tables_match_duckdb(spark):
     assert_same_rows(labels.cluster_profile(scored), con, labels.CLUSTER_PROFILE_SQL)
     assert_same_rows(labels.name_segments(labels.cluster_profile(scored)), con, labels.NAME_SEGMENTS_SQL)
     assert_same_rows(labels.label_customers(scored), con, labels.LABEL_CUSTOMERS_SQL)
+    assert_same_rows(
+        labels.label_checks(labels.name_segments(labels.cluster_profile(scored)), warn=False),
+        con,
+        labels.LABEL_CHECKS_SQL,
+    )
     assert_same_rows(clustering.smallest_cluster_share(scored), con, clustering.SMALLEST_CLUSTER_SHARE_SQL)
 
 
