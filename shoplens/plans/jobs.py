@@ -84,8 +84,9 @@ def latest_customer_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_rfm_merge(
     spark: SparkSession, data_dir: str, cutoff: str = "2024-06-01 00:00:00"
 ) -> DataFrame:
+    work = scratch_folder(spark, "incremental")
     return pipeline.incremental_rfm_merge(
-        read_invoice_lines(spark, data_dir), cutoff, scratch_folder(spark, "customer_orders")
+        read_invoice_lines(spark, data_dir), cutoff, work + "/customer_orders", work + "/clean_lines"
     )
 
 

@@ -190,7 +190,9 @@ def _same_line(left: str, right: str, columns: list[str]):
     return cond
 
 
-def incremental_rfm_merge(lines: DataFrame, cutoff: str, summary_table: str) -> DataFrame:
+def incremental_rfm_merge(
+    lines: DataFrame, cutoff: str, summary_table: str, clean_table: str | None = None
+) -> DataFrame:
     """Build the customer order summary from lines that arrived before
     ``cutoff``, then merge the later lines into it by customer.
 
@@ -200,6 +202,10 @@ def incremental_rfm_merge(lines: DataFrame, cutoff: str, summary_table: str) ->
     merged table equals the summary over all lines whatever the cutoff.  The
     merged rows are checkpointed before they replace the summary, so the
     replace never reads the table it overwrites.
+
+    With ``clean_table`` the clean lines before the cutoff are stored there
+    once and both the summary and the comparison with later lines read them,
+    instead of cleaning the earlier raw lines twice.
     """
     from shoplens.session import ensure_checkpoint_dir
 
@@ -207,6 +213,8 @@ def incremental_rfm_merge(lines: DataFrame, cutoff: str, summary_table: str) ->
     ensure_checkpoint_dir(spark)
     at = F.lit(cutoff).cast("timestamp_ntz")
     before = clean_transactions(lines.where(F.col("ingested_at") < at))
+    if clean_table:
+        before = replace_table(before, clean_table)
     after = clean_transactions(lines.where(~(F.col("ingested_at") < at)))
     summary = replace_table(customer_orders(before), summary_table)
 

@@ -17,8 +17,8 @@ from tests.conftest import data_dir, normalise, rows_of
 @pytest.mark.parametrize("cutoff", ["2023-06-01 00:00:00", "2024-06-01 00:00:00", "2030-01-01 00:00:00"])
 def test_incremental_merge_equals_full_summary(spark, cutoff):
     lines = read_invoice_lines(spark, data_dir("sf0.001"))
-    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/summary"
-    merged = pipeline.incremental_rfm_merge(lines, cutoff, table)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    merged = pipeline.incremental_rfm_merge(lines, cutoff, work + "/summary", work + "/clean")
     want = rfm.customer_orders(cleaning.clean_transactions(lines))
     assert normalise(rows_of(merged)) == normalise(rows_of(want))
 
