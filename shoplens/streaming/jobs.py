@@ -208,6 +208,8 @@ def stream_rule_segments(
         spark = batch.sparkSession
         upsert_state(batch, summary_root, batch_id, ["customer_id"])
         summary = read_state(spark, summary_root)
+        if summary is None:
+            return
         labelled = rfm_rule_segments(rfm_ntile_scores(rfm_from_orders(summary)))
         write_state(labelled, labels_root, batch_id)
 
