@@ -231,10 +231,11 @@ def stream_lookup_customers(
 ) -> StreamingQuery:
     """Answer lookups as they are typed, appending answers exactly once.
 
-    ``scored`` is a fixed table joined to every micro-batch by customer id.
+    ``scored`` is a fixed table joined to every micro-batch by customer id;
+    a micro-batch is bounded by the trigger, so its hottest customer is too.
     """
     writer = (
-        lookup_customers(requests, scored)
+        lookup_customers(requests, scored, salt_buckets=None)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .option("path", table_path)
