@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import duck_sql as _sql
+from shoplens.functions.joins import salted_key_join
 from shoplens.functions.numeric import cents, money, ratio_half_up
 from shoplens.functions.ranking import with_positions
 from shoplens.operators.cleaning import line_amount
@@ -183,13 +184,15 @@ def monthly_revenue_by_segment(clean: DataFrame, scored: DataFrame) -> DataFrame
 
     Lines are reduced to (month, invoice, customer) before the join with the
     one-row-per-customer labels, so a customer with a huge share of lines
-    brings invoices, not lines, into the join; adaptive execution splits any
-    still-skewed join partition.  Lines of customers without a label drop out.
+    brings invoices, not lines, into the join, and the join is salted by
+    invoice so even those spread over many tasks.  Lines of customers without
+    a label drop out.
     """
     per_invoice = clean.groupBy(
         _month().alias("month"), "invoice_no", "customer_id"
     ).agg(F.sum(line_amount()).alias("_amount"))
-    labelled = per_invoice.join(scored.select("customer_id", "segment_label"), "customer_id")
+    labels = scored.select("customer_id", "segment_label")
+    labelled = salted_key_join(per_invoice, labels, "customer_id", "invoice_no")
     out = labelled.groupBy("month", "segment_label").agg(
         F.count_distinct("customer_id").cast("bigint").alias("active_customers"),
         F.count_distinct("invoice_no").cast("bigint").alias("orders"),
