@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.repeat_filter import find_repeated, text_bytes
 from shoplens.llm.storage import stored
-from shoplens.llm.words import BLANKS, LOWER, Texts, span_hashes, text_groups
+from shoplens.llm.words import BLANKS, IS_BLANK, LOWER, Texts, find_lines, span_hashes, text_groups
 
 MIN_CHARS = 10
 
@@ -25,24 +25,14 @@ _BYTES_PER_LINE = 64
 
 _BLANK_CHARS = BLANKS.decode()
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-_BLANK = np.zeros(256, dtype=bool)
-_BLANK[list(BLANKS)] = True
 
 
 def _line_keys(texts: Texts, min_chars: int):
     """Lower-cased bytes, then text, start, end and hash of every line key of at least ``min_chars``."""
     data = LOWER[texts.data]
-    breaks = np.flatnonzero(data == 0x0A)
-    # A break ends a line and starts the next one; each text adds one more line.
-    row_of_break = np.searchsorted(texts.offsets, breaks, side="right") - 1
-    starts = np.concatenate([texts.offsets[:-1], breaks + 1])
-    rows = np.concatenate([np.arange(len(texts)), row_of_break])
-    order = np.lexsort((starts, rows))
-    starts, rows = starts[order], rows[order]
-    last = np.append(rows[1:] != rows[:-1], True)
-    ends = np.where(last, texts.offsets[rows + 1], np.append(starts[1:], 0) - 1)
-
-    solid = np.append(np.flatnonzero(~_BLANK[data]), len(data))
+    lines = find_lines(texts)
+    starts, ends, rows = lines.starts, lines.ends, lines.row
+    solid = np.append(np.flatnonzero(~IS_BLANK[data]), len(data))
     first = solid[np.searchsorted(solid, starts)]
     some = first < ends
     starts, ends, rows = first[some], ends[some], rows[some]

@@ -22,8 +22,10 @@ BLANKS = bytes([0x20, *range(0x09, 0x0E)])
 # group of its own and is hashed in blocks of this size.
 GROUP_BYTES = 1 << 20
 
-_IS_BLANK = np.zeros(256, dtype=bool)
-_IS_BLANK[list(BLANKS)] = True
+IS_BLANK = np.zeros(256, dtype=bool)
+IS_BLANK[list(BLANKS)] = True
+# ASCII characters that are neither digits nor letters.
+IS_MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"): ord("Z") + 1] += 32
 
@@ -114,9 +116,9 @@ class Words:
         return np.diff(self.bounds)
 
 
-def find_words(texts: Texts) -> Words:
-    """Runs of characters other than space and the controls tab to return."""
-    inside = ~_IS_BLANK[texts.data]
+def find_words(texts: Texts, separators: np.ndarray = IS_BLANK) -> Words:
+    """Runs of bytes that ``separators`` does not mark: by default, all but space and tab to return."""
+    inside = ~separators[texts.data]
     n = len(inside)
     edge = np.zeros(n + 1, dtype=bool)
     edge[texts.offsets] = True
@@ -143,3 +145,26 @@ def run_hashes(words: Words, hashes: np.ndarray, length: int) -> tuple[np.ndarra
         total += hashes[k: k + n] * np.uint64(factor)
         factor = factor * _RUN_BASE % (1 << 64)
     return mix(total[first]), first
+
+
+def find_lines(texts: Texts) -> Words:
+    """Lines, ended by a line feed or the end of the text; an empty text is one empty line."""
+    breaks = np.flatnonzero(texts.data == 0x0A)
+    rows = np.concatenate([np.arange(len(texts)), np.searchsorted(texts.offsets, breaks, side="right") - 1])
+    starts = np.concatenate([texts.offsets[:-1], breaks + 1])
+    order = np.lexsort((starts, rows))
+    starts, rows = starts[order], rows[order]
+    last = np.append(rows[1:] != rows[:-1], True)
+    ends = np.where(last, texts.offsets[rows + 1], np.append(starts[1:], 0) - 1)
+    return Words(starts, ends, np.searchsorted(rows, np.arange(len(texts) + 1)), rows)
+
+
+def repeats(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each hash, whether its text has it before, and whether it has it anywhere else."""
+    order = np.lexsort((hashes, rows))
+    same = (hashes[order][1:] == hashes[order][:-1]) & (rows[order][1:] == rows[order][:-1])
+    before, again = np.zeros(len(rows), dtype=bool), np.zeros(len(rows), dtype=bool)
+    before[order[1:]] = same
+    again[order[1:]] |= same
+    again[order[:-1]] |= same
+    return before, again
