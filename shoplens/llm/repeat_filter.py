@@ -28,9 +28,9 @@ BITS_PER_KEY = 12
 _SLICE_BYTES = 1 << 16
 
 
-def filter_bits(keys: int) -> int:
+def filter_bits(keys: int, most: int = MAX_BITS) -> int:
     """A power of two with about ``BITS_PER_KEY`` bits for each key, within the bounds."""
-    return min(MAX_BITS, max(MIN_BITS, 1 << int(keys * BITS_PER_KEY - 1).bit_length()))
+    return min(most, max(MIN_BITS, 1 << int(keys * BITS_PER_KEY - 1).bit_length()))
 
 
 def _places(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,14 +99,18 @@ class RepeatFilter:
 
 
 def find_repeated(
-    docs: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], n_keys: int
+    docs: DataFrame,
+    keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]],
+    n_keys: int,
+    max_bits: int = MAX_BITS,
 ) -> RepeatFilter:
     """Build the filter over all rows of ``docs``.
 
     ``keys_of`` turns a batch into arrays of key hashes in which a key stands
-    once for every document that holds it.  ``n_keys`` sizes the filter.
+    once for every document that holds it.  ``n_keys`` sizes the filter,
+    up to ``max_bits``.
     """
-    bits = filter_bits(n_keys)
+    bits = filter_bits(n_keys, max_bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = _Pair(bits)

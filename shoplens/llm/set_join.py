@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.count_sketch import FrequencyLevels, count_keys
+from shoplens.llm.repeat_filter import RepeatFilter, find_repeated, text_bytes
 from shoplens.llm.storage import stored
 from shoplens.llm.words import LOWER, Texts, find_words, mix, run_hashes, span_hashes, text_groups
 
@@ -31,6 +32,11 @@ from shoplens.llm.words import LOWER, Texts, find_words, mix, run_hashes, span_h
 # cut into blocks, and every pair of blocks is a task of its own.
 BLOCK_ELEMENTS = 1_500_000
 
+# Expected bytes of text for each element, and the most bits (64 MB) of the
+# filter that tells repeated elements from those of one document.
+_BYTES_PER_ELEMENT = 7
+_FILTER_BITS = 1 << 29
+
 
 def _sets(texts: Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Text and hash of each distinct element: lower-cased runs of ``n`` words.
@@ -67,24 +73,29 @@ def _signatures(runs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(_row_sums(mix(runs ^ np.uint64(0x5851F42D4C957F2D)), bounds) + np.diff(bounds).astype(np.uint64))
 
 
-def _keys_of(batch: pa.RecordBatch, n: int) -> Iterator[np.ndarray]:
+def _keys_of(batch: pa.RecordBatch, n: int, repeated: RepeatFilter | None = None) -> Iterator[np.ndarray]:
     for texts in text_groups(batch.column(1)):
-        yield _sets(texts, n)[1]
+        runs = _sets(texts, n)[1]
+        yield runs[repeated(runs)] if repeated else runs
 
 
 def _describe(
-    batches: Iterator[pa.RecordBatch], n: int, percent: int, levels: FrequencyLevels
+    batches: Iterator[pa.RecordBatch], n: int, percent: int, repeated: RepeatFilter, levels: FrequencyLevels
 ) -> Iterator[pa.RecordBatch]:
-    """Each document's signature, set size and rarest elements, one of which any match shares."""
+    """Each document's signature, set size and rarest elements, one of which any match shares.
+
+    Elements that no other document has come first in the order, and are left out.
+    """
     for batch in batches:
         for texts in text_groups(batch.column(1)):
             rows, runs = _sets(texts, n)
             bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
             sizes = np.diff(bounds)
-            order = np.lexsort((runs, levels(runs), rows))
+            known = repeated(runs)
+            order = np.lexsort((runs, np.where(known, levels(runs) + np.int16(1), 0), rows))
             place = np.arange(len(runs)) - bounds[rows]
             rarest = sizes - (percent * sizes + 99) // 100 + 1
-            keep = place < rarest[rows]
+            keep = (place < rarest[rows]) & known[order]
             ends = np.append(0, np.cumsum(keep))[bounds].astype(np.int32)
             yield pa.record_batch(
                 [
@@ -221,10 +232,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     without an id.  Rows that share an id stay separate rows.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    levels = count_keys(docs, partial(_keys_of, n=n))
+    repeated = find_repeated(docs, partial(_keys_of, n=n), text_bytes(docs) // _BYTES_PER_ELEMENT, _FILTER_BITS)
+    levels = count_keys(docs, partial(_keys_of, n=n, repeated=repeated))
     described = stored(
         docs.mapInArrow(
-            partial(_describe, n=n, percent=percent, levels=levels),
+            partial(_describe, n=n, percent=percent, repeated=repeated, levels=levels),
             "doc_id bigint, signature bigint, n_shingles bigint, rarest array<bigint>",
         ),
         "described_sets",
