@@ -56,10 +56,6 @@ UNICODE_DIGITS, ASCII_DIGITS = _decimal_digit_tables()
 # fraction, optional exponent.  Checked after digits were mapped to ASCII.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Whole numbers beyond this cannot be customer numbers (bigint range).
-_LONG_LIMIT = 9.2e18
-
-
 def typed_customer_number(text: Column) -> Column:
     """A typed id as a whole number truncated toward zero, or null if invalid.
 
@@ -67,12 +63,13 @@ def typed_customer_number(text: Column) -> Column:
     ``'nan'``, ``'inf'``, ``'1e999'``, ``'12,5'``, hex and blank text are not.
     """
     ascii_text = F.translate(F.trim(text), UNICODE_DIGITS, ASCII_DIGITS)
-    well_formed = ascii_text.rlike(NUMBER_PATTERN)
-    value = F.when(well_formed, ascii_text.try_cast("double"))
-    finite = value.isNotNull() & (F.abs(value) < F.lit(float("inf")))
-    return F.when(finite & (F.abs(value) < F.lit(_LONG_LIMIT)), value.cast("bigint")).when(
-        finite, F.lit(None).cast("bigint")
-    )
+    # Plain numbers are cut at the point as text and exponents read as decimals,
+    # so no digit is lost; what no bigint holds is no customer's number.
+    whole = F.regexp_extract(ascii_text, r"^([+-]?[0-9]+)\.?[0-9]*$", 1).try_cast("bigint")
+    exact = ascii_text.try_cast("decimal(38,18)")
+    truncated = F.when(exact < 0, F.ceil(exact)).otherwise(F.floor(exact)).try_cast("bigint")
+    plain = ascii_text.rlike(r"^[+-]?[0-9]+\.?[0-9]*$")
+    return F.when(typed_number_is_valid(text), F.when(plain, whole).otherwise(truncated))
 
 
 def typed_number_is_valid(text: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_DAY = 86_400_000_000
 
 
 def wall_clock_micros(ts: Column) -> Column:
@@ -18,7 +18,7 @@ def wall_clock_micros(ts: Column) -> Column:
     day = F.unix_date(ts.cast("date")).cast("long")
     clock = F.hour(ts).cast("long") * 3_600 + F.minute(ts).cast("long") * 60
     seconds = (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long")
-    return day * _MICROS_PER_DAY + clock * 1_000_000 + seconds
+    return day * MICROS_PER_DAY + clock * 1_000_000 + seconds
 
 
 def us_date_time(text: Column) -> Column:

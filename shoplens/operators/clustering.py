@@ -115,14 +115,14 @@ def _points(features: DataFrame) -> DataFrame:
     return assembled.repartitionByRange(parts, "customer_id").sortWithinPartitions("customer_id").persist()
 
 
-def _refine(features: DataFrame, centres: list[list[float]], max_steps: int = 100) -> list[list[float]]:
+def _refine(features: DataFrame, centres: list[list[float]], max_steps: int = 1000) -> list[list[float]]:
     """Lloyd steps until no customer changes cluster.
 
     Each step is one aggregate: the means of the clusters under the current
     centres, and how many customers those centres assign differently from the
     previous ones.  When none moved, the current centres are the means of the
     very assignment they produce, so every customer is nearest to the mean of
-    its own cluster.
+    its own cluster.  Clusters that still change after ``max_steps`` are an error.
     """
     previous = None
     current = [list(map(float, c)) for c in centres]
@@ -138,7 +138,7 @@ def _refine(features: DataFrame, centres: list[list[float]], max_steps: int = 10
             return current
         means = {r["s"]: [r[f] for f in FEATURES] for r in rows}
         previous, current = current, [means.get(j, current[j]) for j in range(len(current))]
-    return current
+    raise RuntimeError(f"clusters still change after {max_steps} steps")
 
 
 def _fit_one(points: DataFrame, k: int, seed: int, max_iter: int) -> tuple[float, list[list[float]]]:
@@ -166,12 +166,13 @@ def _best_fits(
     try:
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(combos)))) as pool:
             runs = list(pool.map(lambda ks_: (ks_[0], _fit_one(points, ks_[0], ks_[1], max_iter)), combos))
+            starts = [min((run for kk, run in runs if kk == k), key=lambda r: r[0]) for k in ks]
+            stable = list(pool.map(lambda start: _refine(points, start[1]), starts))
     finally:
         points.unpersist()
     best: dict[int, Clustering] = {}
-    for k in ks:
-        cost, centres = min((run for kk, run in runs if kk == k), key=lambda r: r[0])
-        refined = sorted(_refine(features, centres), key=lambda c: tuple(c))
+    for k, (cost, _), centres in zip(ks, starts, stable):
+        refined = sorted(centres, key=lambda c: tuple(c))
         best[k] = Clustering(k=len(refined), centres=refined, cost=cost)
     return best
 
@@ -344,8 +345,7 @@ def sweep_k(
 
 def pick_k(results: list[KChoice], min_share: float = MIN_CLUSTER_SHARE) -> KChoice:
     """Mark and return the chosen k (see :func:`sweep_k`)."""
-    valid = [r for r in results if r.smallest_share >= min_share] or list(results)
-    best = sorted(valid, key=lambda r: (-r.silhouette, r.k))[0]
+    best = max(results, key=lambda r: (r.smallest_share >= min_share, r.silhouette, -r.k))
     for r in results:
         r.chosen = r is best
     return best

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.timestamps import wall_clock_micros
+from shoplens.functions.timestamps import MICROS_PER_DAY, wall_clock_micros
 from shoplens.operators.cleaning import line_amount
 from shoplens.session import ensure_checkpoint_dir
 
@@ -53,8 +53,9 @@ def rfm_from_orders(orders: DataFrame) -> DataFrame:
     the summary itself rather than by a second scan of the lines, as an
     uncorrelated scalar subquery: it runs once and its value is inlined.
     """
-    max_date = orders.agg(F.max("last_purchase_date")).scalar()
-    recency = F.timestamp_diff("DAY", F.col("last_purchase_date"), max_date)
+    bought = wall_clock_micros(F.col("last_purchase_date"))
+    latest = orders.agg(F.max(bought)).scalar()
+    recency = F.floor((latest - bought) / F.lit(MICROS_PER_DAY))
     return orders.select(
         "customer_id",
         recency.cast("int").alias("recency_days"),

@@ -70,6 +70,8 @@ def read_transactions_csv(
             mode="FAILFAST",
             multiLine=multi_line,
             enforceSchema=True,
+            # Otherwise a line with too many or too few fields passes when not all are read.
+            columnPruning=False,
         )
         .csv(path)
     )
@@ -102,7 +104,13 @@ def export_scored_csv(scored: DataFrame, path: str, single_file: bool = False) -
     )
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(header=True, encoding="UTF-8", escape='"').csv(path)
+    out.write.mode("overwrite").options(
+        header=True,
+        encoding="UTF-8",
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    ).csv(path)
 
 
 def read_scored_csv(spark: SparkSession, path: str) -> DataFrame:

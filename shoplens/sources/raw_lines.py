@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.operators.cleaning import drop_anonymous
 from shoplens.schemas import RAW_COLUMNS, RAW_LINE_SCHEMA
 from shoplens.sources.csv_files import read_transactions_csv
-from shoplens.sources.tables import append_table, create_table, table_has_rows
+from shoplens.sources.tables import append_table, create_table, path_exists, store_new_table, table_has_rows
 
 
 def create_raw_table(spark: SparkSession, path: str) -> bool:
@@ -25,6 +25,8 @@ def load_raw_lines(spark: SparkSession, csv_path: str, raw_table: str) -> tuple[
     if table_has_rows(spark, raw_table):
         return spark.read.parquet(raw_table).select(*RAW_COLUMNS), False
     lines = drop_anonymous(read_transactions_csv(spark, csv_path))
-    create_raw_table(spark, raw_table)
-    append_table(lines, raw_table)
+    if path_exists(spark, raw_table):
+        append_table(lines, raw_table)
+    else:
+        store_new_table(lines, raw_table)
     return spark.read.parquet(raw_table).select(*RAW_COLUMNS), True

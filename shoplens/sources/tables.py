@@ -8,6 +8,9 @@ original database.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,20 +67,39 @@ def append_table(df: DataFrame, path: str) -> None:
 
 
 def table_has_rows(spark: SparkSession, path: str) -> bool:
-    """True when a table exists at ``path`` and holds at least one row.
+    """True when ``path`` holds at least one row, with or without a success marker.
 
-    A missing table is not an error.  Any other failure of the check (a
-    corrupt table, a permission problem) propagates, so a caller never loads
-    twice because the check failed.
+    A missing folder and a folder without data files are empty.  Any other
+    failure of the check (a corrupt table, a permission problem) propagates, so
+    a caller never loads twice because the check failed.
     """
-    jvm = spark._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return False
-    if not fs.exists(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")):
+    if not path_exists(spark, path):
         return False
-    return not spark.read.parquet(path).isEmpty()
+    try:
+        return not spark.read.parquet(path).isEmpty()
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return False
+        raise
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def store_new_table(df: DataFrame, path: str) -> None:
+    """Write a table that appears at ``path`` complete or not at all.
+
+    The rows go to a folder beside it, which is renamed when the write is done;
+    an interrupted run leaves ``path`` absent.
+    """
+    spark = df.sparkSession
+    staging = f"{path.rstrip('/')}-loading-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(staging)
+    source, target = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (staging, path))
+    if not source.getFileSystem(spark._jsc.hadoopConfiguration()).rename(source, target):
+        raise OSError(f"{staging} could not be renamed to {path}")
 
 
 def table_preview(df: DataFrame, n: int = 10) -> DataFrame:
