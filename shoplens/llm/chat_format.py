@@ -22,7 +22,7 @@ OPEN, CLOSE = "<s>", "</s>"
 UNIT_TOKENS = {"image": 256, "audio": 25, "document": 640}
 
 # Strings that would steer a model: this template's own and those of common others.
-_CONTROL = r"/?s>|<?/?SYS>>|/?INST\]|(?:image|audio|document):[0-9]+>"
+_CONTROL = r"/?s>|/?SYS>>|/?INST\]|(?:image|audio|document):[0-9]+>"
 _TO_ESCAPE = re.compile(rf"([<\[])(\\*)(?={_CONTROL})")
 _TO_UNESCAPE = re.compile(rf"([<\[])\\(\\*)(?={_CONTROL})")
 _SEGMENT = re.compile(r"<s>([^\n]*)\n(.*)</s>\n", re.DOTALL)
@@ -103,7 +103,7 @@ def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         turns = [format_turn(*x) for x in zip(batch.column("role").to_pylist(), batch.column("parts").to_pylist())]
         formatted = [pa.array([t[name] for t in turns], kind) for name, kind, _ in _FORMATTED]
-        kept = [c for c in ("conv_id", "turn", "role")]
+        kept = ["conv_id", "turn", "role"]
         yield pa.record_batch(
             [*(batch.column(c) for c in kept), *formatted], names=[*kept, *(name for name, _, _ in _FORMATTED)]
         )
@@ -152,6 +152,8 @@ class _Digest:
 
 
 def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    count, digest = pa.int64(), pa.string()
+    kinds = [count, count, digest, count, digest, count]
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
     current = None
     for batch in batches:
@@ -163,9 +165,9 @@ def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 current = _Digest(conv_id)
             current.add(*segment)
         if done:
-            yield pa.record_batch([pa.array(c) for c in zip(*done)], names=names)
+            yield pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*done), kinds)], names=names)
     if current:
-        yield pa.record_batch([pa.array([x], pa.int64() if x is None else None) for x in current.row()], names=names)
+        yield pa.record_batch([pa.array([x], kind) for x, kind in zip(current.row(), kinds)], names=names)
 
 
 def conversation_digests(segments: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ TEMPLATES = {
 }
 
 # Corpus documents whose paragraphs teach the model what is no notice, at most.
-BACKGROUND_ROWS = 300
+BACKGROUND_ROWS = 100
 
 # Share of a template's n-grams that a paragraph must have.
 MIN_SHARED = 0.7
@@ -74,7 +74,7 @@ class NoticeModel:
         rows, buckets, n = _ngrams(texts)
         odds = _odds(rows, buckets, n, self.weights, self.bias)
         best = odds[:, :-1].argmax(1)
-        found = np.flatnonzero(odds[np.arange(n), best] > self.limit)
+        found = np.flatnonzero(1 - odds[:, -1] > self.limit)
         confirmed = []
         order = np.argsort(rows, kind="stable")
         bounds = np.searchsorted(rows[order], np.append(found, n))
@@ -96,7 +96,7 @@ def _odds(rows: np.ndarray, buckets: np.ndarray, n: int, weights: np.ndarray, bi
     return raw / raw.sum(1, keepdims=True)
 
 
-def fit_notices(docs: DataFrame, rows: int = BACKGROUND_ROWS, steps: int = 100) -> NoticeModel:
+def fit_notices(docs: DataFrame, rows: int = BACKGROUND_ROWS, steps: int = 80) -> NoticeModel:
     """Fit the model on template variations and paragraphs of at most ``rows`` documents."""
     sample = docs.where(F.col("text").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").select(F.substring("text", 1, 2_000)).limit(rows)
     seen = [line for r in sample.collect() for line in r[0].split("\n") if line.strip()]
@@ -125,8 +125,8 @@ def fit_notices(docs: DataFrame, rows: int = BACKGROUND_ROWS, steps: int = 100)
         weights -= 2 * np.stack([np.bincount(buckets, e[at] * share, _BUCKETS) for e in error.T], axis=1)
         bias -= 0.5 * error.sum(0)
     # No held-out paragraph that is no notice may pass.
-    odds = _odds(at, buckets, n, weights, bias)[:, :-1].max(1)[held & (y == len(_FAMILIES))]
-    return NoticeModel(weights, bias, max(0.5, float(odds.max(initial=0))), grams)
+    notice = 1 - _odds(at, buckets, n, weights, bias)[held & (y == len(_FAMILIES)), -1]
+    return NoticeModel(weights, bias, max(0.5, float(notice.max(initial=0))), grams)
 
 
 def _scan(batches: Iterator[pa.RecordBatch], model: NoticeModel) -> Iterator[pa.RecordBatch]:

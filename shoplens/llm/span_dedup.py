@@ -32,7 +32,7 @@ _BYTES_PER_PATH = 24
 
 
 def _edges(texts: Texts, length: int):
-    """Each run's text, first word, hash and anchor, in order; and the words' hashes."""
+    """Each run's text, first word, hash and anchor, in order."""
     words = find_words(texts)
     hashes = span_hashes(texts.data, words.starts, words.ends)
     edges, first = run_hashes(words, hashes, length)
@@ -48,7 +48,7 @@ def _edges(texts: Texts, length: int):
         width += step
     anchors = least[first] if len(first) else edges
     rows = words.row[first]
-    return words, hashes, rows, first - words.bounds[rows], edges, anchors
+    return rows, first - words.bounds[rows], edges, anchors
 
 
 def _paths(rows: np.ndarray, anchors: np.ndarray) -> np.ndarray:
@@ -64,7 +64,7 @@ def _signed(hashes: np.ndarray) -> pa.Array:
 
 def _anchors_of(batch: pa.RecordBatch, length: int) -> Iterator[np.ndarray]:
     for texts in text_groups(batch.column(1)):
-        *_, rows, _, _, anchors = _edges(texts, length)
+        rows, _, _, anchors = _edges(texts, length)
         begin = _paths(rows, anchors)
         order = np.lexsort((anchors[begin], rows[begin]))
         found = begin[order]
@@ -76,10 +76,10 @@ def _path_rows(batches: Iterator[pa.RecordBatch], length: int, repeated) -> Iter
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for texts in text_groups(batch.column(1)):
-            words, hashes, rows, start, edges, anchors = _edges(texts, length)
+            rows, start, edges, anchors = _edges(texts, length)
             begin = _paths(rows, anchors)
             n_edges = np.diff(np.append(begin, len(rows)))
-            # The words of a path are those of its first edge and the last of each further one.
+            # One hash for each path: its edges, each times an odd number that tells its place.
             sums = np.zeros(len(edges) + 1, np.uint64)
             np.cumsum(edges * (start.astype(np.uint64) * np.uint64(2) + np.uint64(1)), out=sums[1:])
             ends = begin + n_edges
@@ -106,7 +106,7 @@ def _edge_rows(batches: Iterator[pa.RecordBatch], length: int, branching) -> Ite
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for texts in text_groups(batch.column(1)):
-            _, _, rows, start, edges, anchors = _edges(texts, length)
+            rows, start, edges, anchors = _edges(texts, length)
             hit = branching(anchors)
             yield pa.record_batch(
                 [_signed(edges[hit]), pa.array(ids[rows[hit] + texts.first_row]), pa.array(start[hit], pa.int32())],

@@ -1,0 +1 @@
+"""Uses the session of the tests above this folder."""
