@@ -9,9 +9,8 @@ Each step is a Spark job over the customer table:
 * the winning centres are then refined by further Lloyd steps until no
   customer changes cluster, so every customer is nearest to the mean of its
   own cluster;
-* the silhouette is computed on a bounded sample: at most ``sample_size``
-  points are broadcast and each task scores its share of the sample with
-  NumPy.
+* the silhouette is computed on a bounded sample of every cluster: its points
+  are broadcast and each task scores its share of them with NumPy.
 
 Only centres (k x 3 numbers), per-k scores and the bounded silhouette sample
 ever reach the driver.
@@ -19,22 +18,27 @@ ever reach the driver.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 FEATURES = ("recency_feature", "frequency_feature", "monetary_feature")
 METRICS = ("recency_days", "frequency", "monetary")
 DEFAULT_KS = (3, 4, 5, 6)
 MIN_CLUSTER_SHARE = 0.02
 
+# Customers that a silhouette sample takes from a small cluster at least.
+LEAST_OF_CLUSTER = 30
+
 
 def with_features(rfm: DataFrame) -> DataFrame:
     """Add the three standardised log features to every customer row.
@@ -103,12 +107,12 @@ ROWS_PER_PARTITION = 200_000
 
 
 def _points(features: DataFrame) -> DataFrame:
-    """Feature vectors in a fixed partitioning and row order, cached for the
-    many passes of k-means (a seeded run is then repeatable)."""
-    spark = features.sparkSession
-    rows = features.count()
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(1, min(cap, -(-rows // ROWS_PER_PARTITION)))
+    """Feature vectors, cached for the many passes of k-means.
+
+    Partitions and row order follow from the customers alone, so a seeded run
+    over the same customers is repeatable on any cluster.
+    """
+    parts = 1 + features.count() // ROWS_PER_PARTITION
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
         features.select("customer_id", *FEATURES)
     )
@@ -205,44 +209,40 @@ def smallest_cluster_share(assigned: DataFrame) -> DataFrame:
     return sizes.agg((F.min("_n") / F.sum("_n")).cast("double").alias("smallest_share"))
 
 
-def _silhouette_tasks(sample_bc, names: list[str]):
-    """The per-task scoring function.  Everything it needs is defined inside,
-    so it is shipped to the Python workers by value."""
-
-    def silhouettes_of(xyz, labels, rows):
-        clusters, inverse = np.unique(labels, return_inverse=True)
-        sizes = np.bincount(inverse)
-        dist = np.sqrt(((xyz[rows][:, None, :] - xyz[None, :, :]) ** 2).sum(axis=2))
-        sums = np.stack([dist[:, inverse == j].sum(axis=1) for j in range(len(clusters))], axis=1)
-        own = inverse[rows]
-        n_own = sizes[own]
-        a = np.where(n_own > 1, sums[np.arange(len(rows)), own] / np.maximum(n_own - 1, 1), 0.0)
-        means = sums / sizes[None, :]
-        means[np.arange(len(rows)), own] = np.inf
-        b = means.min(axis=1)
-        denom = np.maximum(a, b)
-        s = np.where(denom > 0, (b - a) / np.where(denom > 0, denom, 1.0), 0.0)
-        return np.where(n_own > 1, s, 0.0)
-
-    def score(batches):
-        ref = sample_bc.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            rows = pdf["_i"].to_numpy()
-            out = {"_i": rows}
-            for name in names:
-                out[name] = silhouettes_of(ref["xyz"], ref[name], rows)
-            yield pd.DataFrame(out)
-
-    return score
-
-
-def silhouette_sample(assigned_features: DataFrame, sample_size: int = 3000, seed: int = 42) -> DataFrame:
-    """The customers a silhouette is computed on: the first ``sample_size`` by
-    a seeded hash of their id (all when fewer).  A top-k, so bounded."""
-    order = F.xxhash64(F.col("customer_id"), F.lit(seed))
-    return assigned_features.orderBy(order, F.col("customer_id")).limit(sample_size)
+def _silhouettes_of(points: np.ndarray, clusters: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Silhouettes of some rows among all points; 0 for a point alone in its cluster."""
+    _, member = np.unique(clusters, return_inverse=True)
+    sizes = np.bincount(member)
+    distances = np.sqrt(((points[rows][:, None, :] - points[None, :, :]) ** 2).sum(axis=2))
+    sums = np.stack([distances[:, member == j].sum(axis=1) for j in range(len(sizes))], axis=1)
+    at, own = np.arange(len(rows)), member[rows]
+    inside = sums[at, own] / np.maximum(sizes[own] - 1, 1)
+    means = sums / sizes
+    means[at, own] = np.inf
+    outside = means.min(axis=1)
+    largest = np.maximum(inside, outside)
+    scores = np.divide(outside - inside, largest, out=np.zeros(len(rows)), where=largest > 0)
+    return np.where(sizes[own] > 1, scores, 0.0)
+
+
+def _silhouette_sample(labelled: DataFrame, sizes: dict[tuple[int, int], int], sample_size: int, seed: int) -> DataFrame:
+    """Customers of every cluster of every labelling, first by a seeded hash of their id.
+
+    A cluster's part of the sample follows its size, but has
+    ``LEAST_OF_CLUSTER`` customers at least, or all that there are.
+    """
+    totals = Counter()
+    for (labelling, _), n in sizes.items():
+        totals[labelling] += n
+    parts = []
+    for (labelling, cluster), n in sizes.items():
+        share = max(LEAST_OF_CLUSTER, -(-sample_size * n // totals[labelling]))
+        parts.append((labelling, cluster, n if totals[labelling] <= sample_size else min(n, share)))
+    quota = labelled.sparkSession.createDataFrame(parts, "labelling int, cluster int, quota long")
+    order = Window.partitionBy("labelling", "cluster").orderBy(F.xxhash64("customer_id", F.lit(seed)), "customer_id")
+    # The fixed limit lets each task drop all but its first rows before the shuffle.
+    first = labelled.withColumn("place", F.row_number().over(order)).where(F.col("place") <= max(p[2] for p in parts))
+    return first.join(F.broadcast(quota), ["labelling", "cluster"]).where("place <= quota")
 
 
 def silhouettes(
@@ -251,35 +251,48 @@ def silhouettes(
     """Mean Euclidean silhouette of several clusterings of the same customers.
 
     ``labelings`` maps a name to a column expression giving each customer's
-    cluster.  One bounded sample serves every clustering: at most
-    ``sample_size`` points (a proven bound) are broadcast, and each task scores
-    its share of the sample against all of them with NumPy.  Fewer than two
-    clusters fail.
+    cluster.  Each clustering is scored on about ``sample_size`` customers
+    (all when there are no more), some from every cluster, and a cluster's mean
+    counts by the cluster's size among all customers.  The bounded samples are
+    broadcast, and each task scores its share of them.  Fewer than two clusters
+    fail.
     """
     spark = features.sparkSession
-    names = list(labelings)
-    sample = silhouette_sample(
-        features.select("customer_id", *FEATURES, *[expr.alias(n) for n, expr in labelings.items()]),
-        sample_size,
-        seed,
-    ).toPandas()
-    if sample.empty:
+    pairs = [F.struct(F.lit(i).alias("labelling"), c.cast("int").alias("cluster")) for i, c in enumerate(labelings.values())]
+    labelled = features.select("customer_id", *FEATURES, F.inline(F.array(*pairs)))
+    # One row per cluster, a bound set by k.
+    sizes = {(r[0], r[1]): r[2] for r in labelled.groupBy("labelling", "cluster").count().collect()}
+    if not sizes:
         raise ValueError("a silhouette needs customers")
-    ref = {"xyz": sample[list(FEATURES)].to_numpy(dtype=float)}
-    for name in names:
-        ref[name] = sample[name].to_numpy()
-        if len(np.unique(ref[name])) < 2:
-            raise ValueError("a silhouette needs at least two clusters")
-    sample_bc = spark.sparkContext.broadcast(ref)
-    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), len(sample) // 500 + 1))
-    index = spark.range(len(sample), numPartitions=parts).select(F.col("id").alias("_i"))
-    schema = T.StructType(
-        [T.StructField("_i", T.LongType())] + [T.StructField(n, T.DoubleType()) for n in names]
-    )
-    scored = index.mapInPandas(_silhouette_tasks(sample_bc, names), schema)
-    row = scored.agg(*[F.avg(n).alias(n) for n in names]).first()
-    sample_bc.unpersist()
-    return {n: float(row[n]) for n in names}
+    if min(Counter(labelling for labelling, _ in sizes).values()) < 2:
+        raise ValueError("a silhouette needs at least two clusters")
+    sample = _silhouette_sample(labelled, sizes, sample_size, seed).toPandas()
+    samples = {
+        int(i): (rows[list(FEATURES)].to_numpy(dtype=float), rows["cluster"].to_numpy())
+        for i, rows in sample.groupby("labelling")
+    }
+    shared = spark.sparkContext.broadcast(samples)
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for labelling, rows in batch.groupby("labelling")["place"]:
+                points, clusters = shared.value[labelling]
+                place = rows.to_numpy()
+                yield pd.DataFrame(
+                    {"labelling": labelling, "cluster": clusters[place], "score": _silhouettes_of(points, clusters, place)}
+                )
+
+    places = [
+        spark.range(len(clusters), numPartitions=1 + len(clusters) // 500).select(F.lit(i).alias("labelling"), F.col("id").alias("place"))
+        for i, (_, clusters) in samples.items()
+    ]
+    scored = reduce(DataFrame.union, places).mapInPandas(score, "labelling int, cluster int, score double")
+    sums = Counter()
+    for labelling, cluster, mean in scored.groupBy("labelling", "cluster").agg(F.avg("score")).collect():
+        sums[labelling] += mean * sizes[labelling, cluster]
+    shared.unpersist()
+    customers = sum(n for (labelling, _), n in sizes.items() if labelling == 0)
+    return {name: sums[i] / customers for i, name in enumerate(labelings)}
 
 
 def silhouette_score(assigned_features: DataFrame, sample_size: int = 3000, seed: int = 42) -> DataFrame:

@@ -85,20 +85,17 @@ def latest_customer_country(clean: DataFrame) -> DataFrame:
     """Each customer's country: the country of their latest clean line.
 
     A line without a date counts as later than every dated line; among equally
-    late lines the least country text wins, a null country last.  One
-    aggregation picks the line with ``min`` over a struct key, which merges
-    map-side, so a customer with very many lines costs no more than any other.
+    late lines the least country text wins, a null country last.  Lines are
+    first reduced to the latest time per customer and country, a hash
+    aggregate over a number; only those few rows are compared by text.
     """
     # Smaller is later; an undated line sorts before every dated one.
     lateness = F.when(F.col("invoice_date").isNull(), F.lit(-(2**62))).otherwise(
         -wall_clock_micros(F.col("invoice_date"))
     )
-    key = F.struct(
-        lateness.alias("k"),
-        F.col("country").isNull().alias("n"),
-        F.col("country").alias("country"),
-    )
-    return clean.groupBy("customer_id").agg(F.min(key).alias("_pick")).select(
+    countries = clean.groupBy("customer_id", "country").agg(F.min(lateness).alias("_lateness"))
+    key = F.struct("_lateness", F.col("country").isNull().alias("_missing"), "country")
+    return countries.groupBy("customer_id").agg(F.min(key).alias("_pick")).select(
         "customer_id", F.col("_pick.country").alias("country")
     )
 

@@ -2,8 +2,10 @@
 
 Each job takes a Spark session and a folder holding ``invoice_lines``,
 ``scored_customers`` and ``lookup_requests`` (Parquet) and returns the job's
-result as a DataFrame.  Jobs that store tables write them to a new folder
-under the session's shared checkpoint folder (``spark.checkpoint.dir``).
+result as a DataFrame.  The clean lines, the customer metrics and the scored
+customers are tables that a later run over the same data folder replaces; they
+and all working tables stand under the session's shared checkpoint folder
+(``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from shoplens.operators import (
     scoring,
 )
 from shoplens.plans import pipeline
-from shoplens.session import scratch_folder
+from shoplens.session import result_folder, scratch_folder
 from shoplens.sources import csv_files
 from shoplens.sources.tables import (
     read_invoice_lines,
@@ -53,7 +55,7 @@ def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the clean lines table from the invoice lines; return its rows."""
-    return replace_table(_clean(spark, data_dir), scratch_folder(spark, "clean_lines"))
+    return replace_table(_clean(spark, data_dir), result_folder(spark, data_dir, "clean_lines"))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +76,7 @@ def reference_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_rfm_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the customer metrics table; return its rows."""
-    return replace_table(_metrics(spark, data_dir), scratch_folder(spark, "customer_metrics"))
+    return replace_table(_metrics(spark, data_dir), result_folder(spark, data_dir, "customer_metrics"))
 
 
 def latest_customer_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +168,7 @@ def label_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score, cluster and name the customers of the invoice lines; store the
     table and its CSV export; return the stored rows."""
-    store = pipeline.Store(scratch_folder(spark, "segmentation"))
+    store = pipeline.Store(result_folder(spark, data_dir, "segmentation"))
     metrics = replace_table(_metrics(spark, data_dir), store.metrics)
     return pipeline.segment_customers(
         metrics, store.scored, store.path("export/rfm_scored"), n_init=N_INIT

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import clustering, labels, reports, scoring
 from shoplens.operators.cleaning import clean_transactions, line_amount
 from shoplens.operators.rfm import customer_orders, rfm_table
+from shoplens.session import scratch_folder
 from shoplens.sources.csv_files import export_scored_csv
 from shoplens.sources.raw_lines import load_raw_lines
 from shoplens.sources.tables import replace_table, table_has_rows
@@ -80,19 +81,19 @@ def segment_customers(
     """Score, cluster and name all customers; store them as a table, then
     write the CSV export from what was stored.
 
-    Logs the silhouette and smallest share of each k tried and warns when two
-    clusters share a label or none is named At Risk.
+    Prints the silhouette and smallest share of each k tried and the profile
+    of every named cluster, so that a person can review the names, and warns
+    when two clusters share a label or none is named At Risk.
     """
+    spark = rfm.sparkSession
     scored, results = score_and_cluster(rfm, **sweep_options)
-    for r in results:
-        log.info(
-            "k=%d silhouette=%.3f smallest cluster=%.1f%%%s",
-            r.k, r.silhouette, 100 * r.smallest_share, "  (chosen)" if r.chosen else "",
-        )
+    clustering.choice_table(spark, results).show()
     stored = replace_table(scored, scored_table)
-    labels.label_checks(
-        stored.select("segment", F.col("segment_label").alias("label")).distinct()
-    )
+    # One row per cluster, a bound set by k.
+    profile = labels.named_profile(stored)
+    profile = spark.createDataFrame(profile.orderBy("segment").collect(), profile.schema)
+    profile.show(truncate=False)
+    labels.label_checks(profile)
     export_scored_csv(stored, export_path)
     return stored
 
@@ -203,24 +204,27 @@ def incremental_rfm_merge(
     merged rows are checkpointed before they replace the summary, so the
     replace never reads the table it overwrites.
 
-    With ``clean_table`` the clean lines before the cutoff are stored there
-    once and both the summary and the comparison with later lines read them,
-    instead of cleaning the earlier raw lines twice.
+    The clean lines before the cutoff are stored once, in ``clean_table`` if
+    given.  Only lines of an invoice that later lines name can repeat them, so
+    the history is first reduced to these invoices.  Their table is stored
+    too: its size is known when the join is planned, and while it is small it
+    is broadcast and the history is not shuffled.
     """
-    from shoplens.session import ensure_checkpoint_dir
-
     spark = lines.sparkSession
-    ensure_checkpoint_dir(spark)
+    work = scratch_folder(spark, "merge")
     at = F.lit(cutoff).cast("timestamp_ntz")
-    before = clean_transactions(lines.where(F.col("ingested_at") < at))
-    if clean_table:
-        before = replace_table(before, clean_table)
-    after = clean_transactions(lines.where(~(F.col("ingested_at") < at)))
+    early = F.col("ingested_at") < at
+    before = replace_table(clean_transactions(lines.where(early)), clean_table or f"{work}/clean_lines")
+    after = replace_table(clean_transactions(lines.where(~early)), f"{work}/later_lines")
     summary = replace_table(customer_orders(before), summary_table)
 
     cols = after.columns
-    new_lines = after.alias("a").join(before.alias("b"), _same_line("a", "b", cols), "left_anti")
-    old_pairs = before.select("customer_id", "invoice_no").distinct()
+    invoices = replace_table(after.select("invoice_no").distinct(), f"{work}/later_invoices")
+    known = replace_table(
+        before.join(invoices, "invoice_no", "left_semi").select(*cols), f"{work}/lines_of_later_invoices"
+    )
+    new_lines = after.alias("a").join(known.alias("b"), _same_line("a", "b", cols), "left_anti")
+    old_pairs = known.select("customer_id", "invoice_no").distinct()
     new_pairs = (
         new_lines.select("customer_id", "invoice_no")
         .distinct()

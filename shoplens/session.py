@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -81,6 +82,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def result_folder(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Where the result table of a job over ``data_dir`` stands.
+
+    The same on every run, so that a later run replaces the table.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{base.rstrip('/')}/shoplens/results/{source}/{table}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one job run."""
     base = ensure_checkpoint_dir(spark)

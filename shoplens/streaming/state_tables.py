@@ -47,11 +47,10 @@ def read_state(spark: SparkSession, root: str, before_batch: int | None = None)
 def write_state(df: DataFrame, root: str, batch_id: int) -> None:
     """Replace slot ``batch_id mod 2`` with ``df``, stamped with the batch id.
 
-    The rows are checkpointed first, so the write never reads the slot it
-    replaces even when ``df`` was derived from the other slot's files.
+    ``df`` may read the slot of the batch before, which is the other one.
     """
     stamped = df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-    stamped.checkpoint(eager=True).write.mode("overwrite").parquet(_slot(root, batch_id % 2))
+    stamped.write.mode("overwrite").parquet(_slot(root, batch_id % 2))
 
 
 def upsert_state(changed: DataFrame, root: str, batch_id: int, keys: list[str]) -> None:
@@ -59,8 +58,12 @@ def upsert_state(changed: DataFrame, root: str, batch_id: int, keys: list[str])
     spark = changed.sparkSession
     previous = read_state(spark, root, before_batch=batch_id)
     if previous is None:
-        merged = changed
-    else:
+        write_state(changed, root, batch_id)
+        return
+    # The batch is read twice; without the cache its stateful steps would run twice.
+    changed = changed.persist()
+    try:
         kept = previous.join(changed.select(*keys), [previous[k].eqNullSafe(changed[k]) for k in keys], "left_anti")
-        merged = kept.unionByName(changed)
-    write_state(merged, root, batch_id)
+        write_state(kept.unionByName(changed), root, batch_id)
+    finally:
+        changed.unpersist()

@@ -7,10 +7,13 @@ from decimal import Decimal
 
 import pytest
 
+from shoplens.plans import jobs
+from shoplens.schemas import RAW_LINE_SCHEMA
 from shoplens.sources import csv_files
 from shoplens.sources.raw_lines import load_raw_lines
 from shoplens.sources.tables import read_scored_customers, table_has_rows
 from tests.conftest import data_dir, rows_of
+from tests.handmade import scored_rows
 
 # Made-up invoice file: a one-byte Latin-1 accent, doubled quotes, a quoted
 # comma, NA as customer, an empty country and a sub-cent price.
@@ -48,6 +51,8 @@ def test_csv_errors(spark, scratch):
     ragged = _write(scratch, "ragged.csv", "a,b,c,d,e,f,g,h\n1,2,3,4,2023-01-01 00:00:00,6,7,8,9\n")
     with pytest.raises(Exception):
         csv_files.read_transactions_csv(spark, ragged).collect()
+    with pytest.raises(Exception):
+        csv_files.read_transactions_csv(spark, ragged).count()
 
 
 def test_raw_load_happens_once(spark, scratch):
@@ -60,6 +65,30 @@ def test_raw_load_happens_once(spark, scratch):
     assert table_has_rows(spark, table)
 
 
+def test_rows_without_a_success_marker_are_not_loaded_again(spark, scratch):
+    path = _write(scratch, "unmarked.csv", INVOICE_CSV)
+    table = os.path.join(scratch, "unmarked_lines")
+    lines = spark.createDataFrame([("1", "A", "mug", 1, None, 1.0, "7.0", "UK")], RAW_LINE_SCHEMA)
+    lines.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(table)
+    assert "_SUCCESS" not in os.listdir(table)
+    rows, loaded = load_raw_lines(spark, path, table)
+    assert not loaded and rows.count() == 1
+
+
+def test_a_job_replaces_its_table_on_the_next_run(spark):
+    first = jobs.clean_transactions(spark, data_dir("sf0.001"))
+    folders, rows = {os.path.dirname(f) for f in first.inputFiles()}, first.count()
+    second = jobs.clean_transactions(spark, data_dir("sf0.001"))
+    assert {os.path.dirname(f) for f in second.inputFiles()} == folders and second.count() == rows
+
+
+def test_export_keeps_spaces_around_labels(spark, scratch):
+    scored = scored_rows(spark, [(1, 1, 1, 1, " At Risk ")])
+    target = os.path.join(scratch, "spaced")
+    csv_files.export_scored_csv(scored, target)
+    assert rows_of(csv_files.read_scored_csv(spark, target)) == rows_of(scored)
+
+
 def test_scored_export_round_trip(spark, scratch):
     scored = read_scored_customers(spark, data_dir("sf0.01"))
     target = os.path.join(scratch, "deep", "folders", "rfm_scored")
