@@ -36,6 +36,8 @@ def _edges(texts: Texts, length: int):
     words = find_words(texts)
     hashes = span_hashes(texts.data, words.starts, words.ends)
     edges, first = run_hashes(words, hashes, length)
+    if len(first) == 0:
+        return first, first, edges, edges
     size = min(_ANCHOR_WORDS, length)
     inner = np.zeros(len(hashes), np.uint64)
     groups, at = run_hashes(words, hashes, size)
@@ -46,9 +48,8 @@ def _edges(texts: Texts, length: int):
         step = min(width, span - width)
         least = np.minimum(least[: len(least) - step], least[step:])
         width += step
-    anchors = least[first] if len(first) else edges
     rows = words.row[first]
-    return rows, first - words.bounds[rows], edges, anchors
+    return rows, first - words.bounds[rows], edges, least[first]
 
 
 def _paths(rows: np.ndarray, anchors: np.ndarray) -> np.ndarray:

@@ -100,6 +100,13 @@ def test_repeated_passages_are_cut_by_whole_windows(docs, empty, texts):
     assert remove_repeated_passages(empty).collect() == []
 
 
+def test_passages_of_short_documents_alone_in_a_partition(spark):
+    texts = [" ".join(f"w{k}" for k in range(n)) for n in [*range(14), 13]]
+    rows = spark.sparkContext.parallelize(list(enumerate(texts)), len(texts))
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["n_words"], r["n_removed"]) for r in got} == {n: (n, 0) for n in range(14)} | {14: (13, 13)}
+
+
 @pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
 def test_near_duplicates_are_those_of_all_pairs(docs, texts, n, percent):
     sets = []
