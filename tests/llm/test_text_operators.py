@@ -204,6 +204,16 @@ def test_urls_follow_the_longest_rule_and_else_the_host(spark):
     }
 
 
+def test_hosts_without_judged_pages_follow_their_domain(spark):
+    shares = {"bad.net": 1.0, "good.net": 0.0, "fair.com": 0.1, "poor.com": 0.9}
+    rows = [(f"h{k}.{domain}", int(n < 50 * share)) for domain, share in shares.items() for k in range(20) for n in range(50)]
+    outcomes = spark.createDataFrame(rows, "host string, bad int")
+    hosts = {"new.bad.net": "block", "new.good.net": "allow", "new.poor.com": "block", "new.fair.com": "allow", "x.new.net": "allow", "new.org": "allow"}
+    pages = spark.createDataFrame([(f"http://{h}/1",) for h in hosts], "url string")
+    assert {r["host"]: r["verdict"] for r in judge_pages(pages, outcomes, [], []).collect()} == hosts
+    assert {r["verdict"] for r in judge_pages(pages, outcomes.limit(0), [], []).collect()} == {"allow"}
+
+
 def test_trees_never_rise_with_a_falling_feature():
     random = np.random.default_rng(1)
     x = random.random((2_000, 3))
