@@ -111,7 +111,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence families that the notices in every document name."""
     docs = _table(spark, data_dir, "documents")
-    return find_licenses(docs, fit_notices(docs))
+    return find_licenses(docs, fit_notices())
 
 
 def formatted_conversations(turns: DataFrame) -> DataFrame:

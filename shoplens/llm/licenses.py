@@ -1,10 +1,10 @@
-"""Find licence notices in documents with a trained paragraph classifier.
+"""Find licence notices in documents with a trained classifier.
 
-A logistic regression over hashed word n-grams gives each paragraph the
-probability of every licence family and of being no notice at all.  It is fitted
-on variations of notice templates and on paragraphs of the corpus.  A paragraph
-counts only if the model is sure enough, by a limit set on held-out paragraphs,
-and if it shares most n-grams of a template of that family.
+Paragraphs are compared with notice templates: a stretch of words counts if it
+has most n-grams of a template, however its lines are broken and whatever stands
+around it.  A logistic regression over hashed word n-grams, fitted on variations
+of the templates and on text that grants no licence, must also take the stretch
+for a notice.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.words import IS_MARK, LOWER, Texts, find_lines, find_words, run_hashes, span_hashes, text_groups
+from shoplens.llm.words import IS_MARK, LOWER, Texts, Words, find_words, run_hashes, span_hashes, text_groups
 
 # Short notices as authors write them, by licence family.
 TEMPLATES = {
@@ -31,10 +31,16 @@ TEMPLATES = {
     "mpl": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
 }
 
-# Corpus documents whose paragraphs teach the model what is no notice, at most.
-BACKGROUND_ROWS = 100
+# Text that names licences but grants none.
+NO_NOTICES = (
+    "He lost his license to drive after the accident",
+    "This chapter compares the MIT License with the GNU General Public License",
+    "Many projects have moved from the Apache License to other terms",
+    "The general public may apply for a license at the town hall",
+    "Read the license before you use the software",
+)
 
-# Share of a template's n-grams that a paragraph must have.
+# Share of a template's n-grams that a stretch must have.
 MIN_SHARED = 0.7
 
 _BUCKETS = 1 << 14
@@ -42,53 +48,95 @@ _VARIATIONS = 40
 _FAMILIES = tuple(sorted(TEMPLATES))
 
 
-def _ngrams(texts: Texts) -> tuple[np.ndarray, np.ndarray, int]:
-    """Paragraph (a line, numbered through the group) and bucket of each run of one to three words."""
-    lines = find_lines(texts)
+def _grams(texts: Texts) -> tuple[Words, list[np.ndarray]]:
+    """The words, with their paragraph as ``row``, and the hashes of the runs of one to three words that begin at each."""
     data = LOWER[texts.data]
-    # Lines take the place of texts, so that no run crosses a line break.
     words = find_words(Texts(0, data, texts.offsets), IS_MARK)
-    words.row = np.searchsorted(lines.starts, words.starts, side="right") - 1
+    # A line without words ends a paragraph, as does the end of a text.
+    line = np.searchsorted(np.flatnonzero(texts.data == 0x0A), words.starts)
+    new = np.zeros(len(line), dtype=np.int64)
+    new[1:] = (np.diff(line) > 1) | (np.diff(words.row) > 0)
+    words.row = np.cumsum(new)
     hashes = span_hashes(data, words.starts, words.ends)
-    rows, buckets = [], []
+    grams = []
     for n in (1, 2, 3):
         runs, first = run_hashes(words, hashes, n)
-        rows.append(words.row[first])
-        buckets.append((runs % np.uint64(_BUCKETS)).astype(np.int64))
-    return np.concatenate(rows), np.concatenate(buckets), len(lines.starts)
+        grams.append(np.zeros(len(hashes), np.uint64))
+        grams[-1][first] = runs
+    return words, grams
 
 
-def _group(paragraphs: list[str]) -> Texts:
-    return next(text_groups(pa.array(["\n".join(paragraphs)]), 1 << 30))
+def _stretch(grams: list[np.ndarray], begin: int, end: int) -> np.ndarray:
+    """Distinct n-grams of the words from ``begin`` to before ``end``, which are of one paragraph."""
+    return np.unique(np.concatenate([g[begin: max(begin, end - n)] for n, g in enumerate(grams)]))
+
+
+def _grams_of(text: str) -> list[np.ndarray]:
+    return _grams(next(text_groups(pa.array([" ".join(text.split())]), 1 << 30)))[1]
+
+
+def _numbered(stretches: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, int]:
+    """Stretch and bucket of each n-gram, and the number of stretches."""
+    rows = np.repeat(np.arange(len(stretches)), [len(x) for x in stretches])
+    return rows, (np.concatenate(stretches) % np.uint64(_BUCKETS)).astype(np.int64), len(stretches)
 
 
 @dataclass
 class NoticeModel:
     weights: np.ndarray  # buckets x (families and, last, no notice)
     bias: np.ndarray
-    limit: float
-    templates: list[tuple[int, np.ndarray]]  # family and distinct buckets
+    family: np.ndarray  # of each template
+    size: np.ndarray  # words of each template
+    templates: list[np.ndarray]  # distinct n-grams
+    runs: np.ndarray  # three-word runs of all templates, sorted
+    origin: np.ndarray  # template of each run
+    place: np.ndarray  # first word of each run in its template
+
+    def _candidates(self, paragraph: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Templates that a paragraph may hold, and the word at which each would begin."""
+        low = np.searchsorted(self.runs, runs)
+        at = np.flatnonzero(self.runs[np.minimum(low, len(self.runs) - 1)] == runs)
+        low = low[at]
+        n = np.searchsorted(self.runs, runs[at], side="right") - low
+        entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+        word, template = np.repeat(at, n), self.origin[entry]
+        # Most n-grams of a template cannot be there without a quarter of its runs.
+        _, pair, hits = np.unique(paragraph[word] * len(self.size) + template, return_inverse=True, return_counts=True)
+        enough = hits[pair] >= (self.size[template] - 2) / 4
+        found = np.unique(np.stack([template, word - self.place[entry]])[:, enough], axis=1)
+        return found[0], found[1]
 
     def families(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """Each confirmed notice's position in the text bytes and its family."""
-        rows, buckets, n = _ngrams(texts)
-        odds = _odds(rows, buckets, n, self.weights, self.bias)
-        best = odds[:, :-1].argmax(1)
-        found = np.flatnonzero(1 - odds[:, -1] > self.limit)
-        confirmed = []
-        order = np.argsort(rows, kind="stable")
-        bounds = np.searchsorted(rows[order], np.append(found, n))
-        for k, paragraph in enumerate(found):
-            end = np.searchsorted(rows[order], paragraph, side="right")
-            own = np.unique(buckets[order[bounds[k]: end]])
-            shared = [np.isin(t, own).mean() for family, t in self.templates if family == best[paragraph]]
-            confirmed.append(max(shared) >= MIN_SHARED)
-        found = found[np.array(confirmed, dtype=bool)]
-        return find_lines(texts).row[found], best[found]
+        """The text and the family of each notice."""
+        words, grams = _grams(texts)
+        found, stretches = [], []
+        if len(words.row):
+            for template, start in zip(*self._candidates(words.row, grams[2])):
+                size, known = self.size[template], self.templates[template]
+                # The middle of the stretch tells the paragraph; a start may lie before it.
+                inside = words.row[min(max(start + size // 2, 0), len(words.row) - 1)]
+                first, last = np.searchsorted(words.row, [inside, inside + 1])
+                slack = size // 5
+                own = _stretch(grams, max(start - slack, first), min(start + size + slack, last))
+                shared = np.isin(known, own).mean()
+                if shared >= MIN_SHARED:
+                    found.append((-shared, -size, max(start, first), min(start + size, last), self.family[template]))
+                    stretches.append(own)
+        if not found:
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        notice = _odds(*_numbered(stretches), self.weights, self.bias)[:, -1] < 0.5
+        taken = np.zeros(len(words.row), dtype=bool)
+        out = []
+        # Where templates overlap, the closest counts.
+        for _, _, begin, end, family in sorted(x for x, sure in zip(found, notice) if sure):
+            if not taken[begin:end].any():
+                taken[begin:end] = True
+                out.append((np.searchsorted(texts.offsets, words.starts[begin], side="right") - 1, family))
+        return np.array([x[0] for x in out], np.int64), np.array([x[1] for x in out], np.int64)
 
 
 def _odds(rows: np.ndarray, buckets: np.ndarray, n: int, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """Probabilities of each class for each paragraph; n-grams count by their share of the paragraph."""
+    """Probabilities of each class for each stretch; n-grams count by their share of the stretch."""
     size = np.maximum(np.bincount(rows, minlength=n), 1)[:, None]
     sums = np.stack([np.bincount(rows, w[buckets], n) for w in weights.T], axis=1)
     raw = bias + sums / np.sqrt(size)
@@ -96,37 +144,44 @@ def _odds(rows: np.ndarray, buckets: np.ndarray, n: int, weights: np.ndarray, bi
     return raw / raw.sum(1, keepdims=True)
 
 
-def fit_notices(docs: DataFrame, rows: int = BACKGROUND_ROWS, steps: int = 80) -> NoticeModel:
-    """Fit the model on template variations and paragraphs of at most ``rows`` documents."""
-    sample = docs.where(F.col("text").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").select(F.substring("text", 1, 2_000)).limit(rows)
-    seen = [line for r in sample.collect() for line in r[0].split("\n") if line.strip()]
-    grams = [(k, np.unique(_ngrams(_group([t]))[1])) for k, f in enumerate(_FAMILIES) for t in TEMPLATES[f]]
-    # Paragraphs that hold a template whole are notices, whatever they are sampled for.
-    known = np.array([max(np.isin(t, np.unique(_ngrams(_group([x]))[1])).mean() for _, t in grams) > 0.5 for x in seen], dtype=bool)
-    background = [x for x, notice in zip(seen, known) if not notice]
+def fit_notices(steps: int = 80) -> NoticeModel:
+    """Fit the model on variations of the templates, and of text that names licences but grants none."""
     random = np.random.default_rng(5)
-    paragraphs, y = list(background), [len(_FAMILIES)] * len(background)
-    for k, family in enumerate(_FAMILIES):
-        for template in TEMPLATES[family]:
-            for _ in range(_VARIATIONS):
-                extra = random.choice(background).split()[: random.integers(0, 8)] if background else []
-                paragraphs.append(" ".join([template, *extra] if random.random() < 0.5 else [*extra, template]))
-                y.append(k)
-    y = np.array(y)
-    held = random.random(len(y)) < 0.25
-    at, buckets, n = _ngrams(_group(paragraphs))
+    templates = [(k, text) for k, f in enumerate(_FAMILIES) for text in TEMPLATES[f]]
+    stretches, y = [], []
+    for k, text in [*templates, *((len(_FAMILIES), x) for x in NO_NOTICES)]:
+        words = np.array(text.split())
+        # Long texts have n-grams enough in few variations.
+        for _ in range(max(2, _VARIATIONS * 8 // max(8, len(words)))):
+            kept = words[random.random(len(words)) < 0.9]
+            for label, variation in ((k, kept), (len(_FAMILIES), random.permutation(words))):
+                grams = _grams_of(" ".join(variation))
+                stretches.append(_stretch(grams, 0, len(grams[0])))
+                y.append(label)
+    at, buckets, n = _numbered(stretches)
     target = np.eye(len(_FAMILIES) + 1)[y]
-    # Each class weighs the same, however many paragraphs it has.
-    weight = (~held / np.bincount(y, minlength=len(_FAMILIES) + 1)[y])[:, None]
+    # Each class weighs the same, however many stretches it has.
+    weight = (1 / np.bincount(y, minlength=len(_FAMILIES) + 1)[y])[:, None]
     share = 1 / np.sqrt(np.maximum(np.bincount(at, minlength=n), 1))[at]
     weights, bias = np.zeros((_BUCKETS, len(_FAMILIES) + 1)), np.zeros(len(_FAMILIES) + 1)
     for _ in range(steps):
         error = (_odds(at, buckets, n, weights, bias) - target) * weight
         weights -= 2 * np.stack([np.bincount(buckets, e[at] * share, _BUCKETS) for e in error.T], axis=1)
         bias -= 0.5 * error.sum(0)
-    # No held-out paragraph that is no notice may pass.
-    notice = 1 - _odds(at, buckets, n, weights, bias)[held & (y == len(_FAMILIES)), -1]
-    return NoticeModel(weights, bias, max(0.5, float(notice.max(initial=0))), grams)
+    grams = [_grams_of(text) for _, text in templates]
+    size = np.array([len(g[0]) for g in grams])
+    runs = np.concatenate([g[2][:-2] for g in grams])
+    order = np.argsort(runs, kind="stable")
+    return NoticeModel(
+        weights,
+        bias,
+        np.array([k for k, _ in templates]),
+        size,
+        [_stretch(g, 0, len(g[0])) for g in grams],
+        runs[order],
+        np.repeat(np.arange(len(size)), size - 2)[order],
+        np.concatenate([np.arange(n - 2) for n in size])[order],
+    )
 
 
 def _scan(batches: Iterator[pa.RecordBatch], model: NoticeModel) -> Iterator[pa.RecordBatch]:
@@ -146,7 +201,8 @@ def _scan(batches: Iterator[pa.RecordBatch], model: NoticeModel) -> Iterator[pa.
 def find_licenses(docs: DataFrame, model: NoticeModel) -> DataFrame:
     """``doc_id``, ``n_notices`` and ``licenses`` (distinct families, sorted) of every document.
 
-    A paragraph is a line.  Null and empty texts have no notices; rows with null
+    Lines up to one without words are a paragraph, which may hold several
+    notices; each matched paragraph of a licence body counts as one.  Null and empty texts have no notices; rows with null
     or repeated ids are scanned like any others.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")

@@ -241,7 +241,19 @@ def test_classifiers_hold_on_held_out_documents(spark):
 def test_license_notices_are_told_from_other_text(spark, docs):
     notices = [(100, "some words\nReleased under the MIT License."), (101, "Licensed under CC BY-NC 4.0."), (102, "a license to drive"), (103, None)]
     table = docs.select("doc_id", "text").union(spark.createDataFrame(notices, "doc_id long, text string"))
-    corpus = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
-    got = {r["doc_id"]: r["licenses"] for r in find_licenses(table, fit_notices(corpus)).collect()}
+    got = {r["doc_id"]: r["licenses"] for r in find_licenses(table, fit_notices()).collect()}
     assert got[100] == ["mit"] and got[101] == ["cc-by-nc"]
     assert not any(v for k, v in got.items() if k not in (100, 101))
+
+
+def test_license_notices_are_found_across_lines(spark):
+    # Made-up files around the wording of real notices.
+    notices = [
+        ("gpl", "This work is licensed under the GNU General\nPublic License, version 3."),
+        ("apache", "intro words here\n# Licensed under the Apache License,\n# Version 2.0 (the \"License\");\n# more words"),
+        ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed"),
+        (None, "Licensed under the\n\nnew law, she read the MIT License and the general public cheered"),
+    ]
+    rows = [(k, text) for k, (_, text) in enumerate(notices)]
+    got = {r["doc_id"]: r["licenses"] for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), fit_notices()).collect()}
+    assert got == {k: [family] if family else [] for k, (family, _) in enumerate(notices)}
