@@ -9,9 +9,11 @@ for a notice.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +22,68 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.words import IS_MARK, LOWER, Texts, Words, find_words, run_hashes, span_hashes, text_groups
 
-# Short notices as authors write them, by licence family.
+_NC = {"Attribution 4.0": "Attribution-NonCommercial 4.0", "BY 4.0": "BY-NC 4.0", "BY-4.0": "BY-NC-4.0", "by/4.0": "by-nc/4.0"}
+_CC_BY = (
+    "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "Licensed under a Creative Commons Attribution 4.0 License",
+    "Licensed under CC BY 4.0",
+    "SPDX-License-Identifier: CC-BY-4.0",
+    "To view a copy of this license, visit http://creativecommons.org/licenses/by/4.0/",
+    "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this "
+    "Creative Commons Attribution 4.0 International Public License (\"Public License\").",
+)
+
+
+def _noncommercial(text: str) -> str:
+    for plain, changed in _NC.items():
+        text = text.replace(plain, changed)
+    return text
+
+
+# Notices, identifier lines and standard headers as authors write them, by licence family.
 TEMPLATES = {
-    "apache": ("Licensed under the Apache License, Version 2.0", "This file is distributed under the Apache License 2.0"),
-    "bsd": ("Use of this source code is governed by a BSD-style license", "Distributed under the 3-Clause BSD License"),
-    "cc-by": ("This work is licensed under a Creative Commons Attribution 4.0 International License", "Licensed under CC BY 4.0"),
-    "cc-by-nc": ("Licensed under CC BY-NC 4.0", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 License"),
-    "gpl": ("This work is licensed under the GNU General Public License, version 3", "Released under the GNU GPL, version 2 or later"),
-    "mit": ("Released under the MIT License", "Licensed under the MIT license"),
-    "mpl": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
+    "apache": (
+        "Licensed under the Apache License, Version 2.0",
+        "This file is distributed under the Apache License 2.0",
+        "SPDX-License-Identifier: Apache-2.0",
+    ),
+    "bsd": (
+        "Use of this source code is governed by a BSD-style license",
+        "Distributed under the 3-Clause BSD License",
+        "Released under the BSD License",
+        "SPDX-License-Identifier: BSD-3-Clause",
+        "SPDX-License-Identifier: BSD-2-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT "
+        "LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.",
+    ),
+    "cc-by": _CC_BY,
+    "cc-by-nc": tuple(map(_noncommercial, _CC_BY)),
+    "gpl": (
+        "This work is licensed under the GNU General Public License, version 3",
+        "Released under the GNU GPL, version 2 or later",
+        "Licensed under the GNU General Public License v3.0",
+        "Licensed under the GPL v3",
+        "SPDX-License-Identifier: GPL-2.0",
+        "SPDX-License-Identifier: GPL-3.0",
+    ),
+    "mit": (
+        "Released under the MIT License",
+        "Licensed under the MIT license",
+        "SPDX-License-Identifier: MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+        "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
+        "subject to the following conditions:",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF "
+        "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.",
+    ),
+    "mpl": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "Licensed under the Mozilla Public License 2.0",
+        "SPDX-License-Identifier: MPL-2.0",
+    ),
 }
 
 # Text that names licences but grants none.
@@ -43,11 +98,21 @@ NO_NOTICES = (
 # Share of a template's n-grams that a stretch must have.
 MIN_SHARED = 0.7
 
+# Least words of a licence body's paragraph that tell its family.
+_BODY_WORDS = 15
+
 _BUCKETS = 1 << 14
 _VARIATIONS = 40
 _FAMILIES = tuple(sorted(TEMPLATES))
 
 
+def _templates(family: str) -> list[str]:
+    """The family's notices and the paragraphs of its licence bodies, which are files named ``<family>_<version>.txt``."""
+    bodies = sorted((Path(__file__).parent / "license_texts").glob(f"{family}_*.txt"))
+    paragraphs = [x for body in bodies for x in re.split(r"\n\s*\n", body.read_text("utf-8")) if len(x.split()) >= _BODY_WORDS]
+    return list(dict.fromkeys([*TEMPLATES[family], *paragraphs]))
+
+
 def _grams(texts: Texts) -> tuple[Words, list[np.ndarray]]:
     """The words, with their paragraph as ``row``, and the hashes of the runs of one to three words that begin at each."""
     data = LOWER[texts.data]
@@ -147,7 +212,7 @@ def _odds(rows: np.ndarray, buckets: np.ndarray, n: int, weights: np.ndarray, bi
 def fit_notices(steps: int = 80) -> NoticeModel:
     """Fit the model on variations of the templates, and of text that names licences but grants none."""
     random = np.random.default_rng(5)
-    templates = [(k, text) for k, f in enumerate(_FAMILIES) for text in TEMPLATES[f]]
+    templates = [(k, text) for k, f in enumerate(_FAMILIES) for text in _templates(f)]
     stretches, y = [], []
     for k, text in [*templates, *((len(_FAMILIES), x) for x in NO_NOTICES)]:
         words = np.array(text.split())

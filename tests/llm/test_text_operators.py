@@ -257,3 +257,21 @@ def test_license_notices_are_found_across_lines(spark):
     rows = [(k, text) for k, (_, text) in enumerate(notices)]
     got = {r["doc_id"]: r["licenses"] for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), fit_notices()).collect()}
     assert got == {k: [family] if family else [] for k, (family, _) in enumerate(notices)}
+
+
+def test_standard_headers_bodies_and_identifiers_of_licenses_are_found(spark):
+    # Made-up files around the wording of real notices.
+    notices = [
+        ("gpl", "/* This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n"
+                " * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version. */"),
+        ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files, to deal in\n"
+                "the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\n"
+                "copies of the Software, and to permit persons to whom the Software is\nfurnished to do so, subject to the following conditions:"),
+        ("bsd", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:"),
+        ("mit", "// SPDX-License-Identifier: MIT\nint main() {}"),
+        ("gpl", "// SPDX-License-Identifier: GPL-2.0-or-later"),
+        ("cc-by-nc", "licensed under a Creative Commons\nAttribution-NonCommercial 4.0 International License."),
+    ]
+    rows = [(k, text) for k, (_, text) in enumerate(notices)]
+    got = {r["doc_id"]: r["licenses"] for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), fit_notices()).collect()}
+    assert got == {k: [family] if family else [] for k, (family, _) in enumerate(notices)}
