@@ -1,7 +1,7 @@
 """Clean a corpus of documents and pack it into training sequences.
 
 ``STAGES`` lists the steps in order.  Each takes (spark, docs, data_dir), where
-``docs`` is what the step before it kept, and returns the next documents; the
+``docs`` is what the step before it kept, read from Parquet files, and returns the next documents; the
 last returns packed sequences.
 """
 
@@ -32,16 +32,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document of least id of each group of near copies."""
-    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies, that of least id; rows without an id come last."""
+    rows = _with_row(docs)
+    groups = near_duplicates(_by_row(rows)).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain a passage of a benchmark item."""
+    """Drop rows that contain a passage of a benchmark item."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    leaks = benchmark_overlap(docs, items).where("n_hit > 0").select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = _with_row(docs)
+    leaks = benchmark_overlap(_by_row(rows), items).where("n_hit > 0").select(F.col("doc_id").alias("_row"))
+    return rows.join(leaks, "_row", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,6 +53,16 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def _with_row(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a key made of the row's place in its file, which every scan finds again."""
+    return docs.withColumn("_row", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """The texts with the row's key as id, as ids may be missing or repeated."""
+    return rows.select(F.col("_row").alias("doc_id"), "text")
+
+
 def _with_length(changed: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of ``docs``, with ``n_chars``, if it is one of them, counted anew."""
     if "n_chars" in docs.columns:

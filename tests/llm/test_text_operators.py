@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_benchmark_leaks, keep_one_of_each
 from shoplens.llm.chat_format import conversation_digests, escape, format_conversations, format_turn, read_turn, unescape
 from shoplens.llm.decontamination import benchmark_overlap
 from shoplens.llm.licenses import find_licenses, fit_notices
@@ -275,3 +276,15 @@ def test_standard_headers_bodies_and_identifiers_of_licenses_are_found(spark):
     rows = [(k, text) for k, (_, text) in enumerate(notices)]
     got = {r["doc_id"]: r["licenses"] for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), fit_notices()).collect()}
     assert got == {k: [family] if family else [] for k, (family, _) in enumerate(notices)}
+
+
+def test_copies_and_leaks_are_dropped_by_row(spark, scratch):
+    a, b, c, d = (" ".join(f"{x}{k}" for k in range(60)) for x in "abcd")
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, c), (None, d), (None, d)]
+    folder = os.path.join(scratch, "rows")
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, a)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = lambda stage: sorted(map(tuple, stage(spark, docs, folder).collect()), key=str)
+    assert kept(keep_one_of_each) == sorted([(1, a), (2, b), (3, c), (None, d)], key=str)
+    assert kept(drop_benchmark_leaks) == sorted(rows[2:], key=str)
