@@ -11,20 +11,26 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.bit_planes import cluster_vectors
 from shoplens.llm.chat_format import conversation_digests, format_conversations
 from shoplens.llm.decontamination import benchmark_overlap
 from shoplens.llm.licenses import find_licenses, fit_notices
 from shoplens.llm.line_dedup import remove_repeated_lines
 from shoplens.llm.packing import pack_documents
+from shoplens.llm.periodic_runs import collapse_runs
 from shoplens.llm.quality import COUNTS, fit_quality, judge_quality
 from shoplens.llm.set_join import near_duplicates
 from shoplens.llm.span_dedup import remove_repeated_passages
+from shoplens.llm.token_counts import token_counter
 from shoplens.llm.toxicity import fit_toxicity, score_toxicity
 from shoplens.llm.url_reputation import judge_pages, with_host_and_path
 
 ALLOWED_URLS = ("org/", "com/fr/")
 BLOCKED_URLS = ("example.org/es/", "example.org/en/1", "com/de/")
 
+# Longest document, in tokens, that is used whole.
+TOKEN_LIMIT = 512
+
 # A document is called toxic from this score on.
 TOXIC_SCORE = 0.3
 
@@ -117,3 +123,46 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Digests of all conversations, read back from their formatted text."""
     return conversation_digests(format_conversations(turns))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster and squared distance of every usable embedding, with a digest of the cluster's centroid."""
+    clustered = cluster_vectors(_table(spark, data_dir, "embeddings"))
+    listed = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return clustered.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", _sha256(listed).alias("centroid_sha256")
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than ``TOKEN_LIMIT`` tokens."""
+    count = token_counter(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    counted = _table(spark, data_dir, "documents").select(
+        "doc_id", n_bytes.alias("n_bytes"), count(F.col("text")).alias("n_tokens")
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, the one with most periods, and digests of all runs and of the collapsed text."""
+
+    def more_periods(best: Column, run: Column) -> Column:
+        # Runs come by start and period, so the first of equals stays.
+        longer = best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+        return F.when(longer, run).otherwise(best)
+
+    runs = F.col("runs")
+    top = F.reduce(runs, F.get(runs, F.lit(0)), more_periods)
+    lines = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = collapse_runs(docs.select("doc_id", "text")).withColumn("top", top)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.expr("top.length * 1000 div top.period").alias("exponent_milli"),
+        _sha256(F.array_join(lines, "")).alias("runs_sha256"),
+        _sha256("text").alias("collapsed_sha256"),
+    )
