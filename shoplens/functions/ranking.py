@@ -100,3 +100,52 @@ def quintile_of_rank(rank: Column, n: Column) -> Column:
     ).otherwise(n)
     ceil = F.floor((F.lit(5) * (rank - F.lit(1)) + guarded_n - F.lit(2)) / (guarded_n - F.lit(1)))
     return F.greatest(F.lit(1), ceil).cast("int")
+
+
+def tile_cuts(df: DataFrame, group: str, key: str, metrics: dict[str, Column], tiles: int) -> DataFrame:
+    """Where the tiles of several metrics end, for every value of ``group`` at once.
+
+    Rows of a group are ordered by a metric (a whole number, never null) and then
+    by ``key``, which is unique within the group.  Returns one row per group with
+    an array per metric: the (metric, key) pairs of the last row of each tile but
+    the last.  See :func:`tile_of` for their use.
+
+    All groups and metrics share one distributed sort of narrow rows.  Only the
+    rows at the cuts leave it, so the result is bounded by the number of groups
+    and can be broadcast.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    values = [F.struct(F.lit(name).alias("metric"), value.cast("bigint").alias("value")) for name, value in metrics.items()]
+    rows = df.select(F.col(group).alias("group"), F.col(key).alias("key"), F.inline(F.array(*values)))
+    order = ["metric", "group", "value", "key"]
+    numbered = (
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("row", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    # The rows of one group in one partition are consecutive.
+    parts = numbered.groupBy("metric", "group", F.shiftright("row", _LOCAL_BITS).alias("part")).agg(
+        F.min("row").alias("first"), F.count(F.lit(1)).alias("size")
+    )
+    same = Window.partitionBy("metric", "group")
+    before = same.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(
+        "first", "size", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"), F.sum("size").over(same).alias("n")
+    )
+    # The first n mod tiles tiles have one row more than the others.
+    ends = parts.select("*", F.explode(F.sequence(F.lit(1), F.lit(tiles - 1))).alias("tile")).withColumn(
+        "end", F.expr(f"tile * (n div {tiles}) + least(tile, n % {tiles})")
+    )
+    ends = ends.where("before < end AND end <= before + size").select((F.expr("first + end - before - 1")).alias("row"), "tile")
+    cuts = numbered.join(F.broadcast(ends), "row")
+    cut = F.struct("value", "key")
+    return cuts.groupBy(F.col("group").alias(group)).agg(
+        *(F.array_sort(F.collect_list(F.when(F.col("metric") == name, cut))).alias(name) for name in metrics)
+    )
+
+
+def tile_of(cuts: Column, value: Column, key: Column) -> Column:
+    """Tile 1.. of a row, given where the tiles of its group end."""
+    own = F.struct(value.cast("bigint").alias("value"), key.alias("key"))
+    return F.size(F.filter(cuts, lambda end: end < own)) + 1

@@ -80,6 +80,16 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     return normalize_types(filter_valid_lines(raw)).distinct().select(*CLEAN_COLUMNS)
 
 
+def is_returned_line(raw: DataFrame | None = None) -> Column:
+    """True for a raw line of returned goods: its quantity is below zero, and it
+    passes the other rules, whether or not its invoice is a cancellation."""
+    failed = F.col("quantity") >= 0
+    for name, rule in failed_rules(raw).items():
+        if name not in ("bad_quantity", "cancelled"):
+            failed = failed | rule
+    return F.coalesce(~failed, F.lit(False))
+
+
 def line_amount(clean: DataFrame | None = None) -> Column:
     """Exact spend of a clean line: quantity times unit price, in decimals."""
     return F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.timestamps import MICROS_PER_DAY, wall_clock_micros
-from shoplens.operators.cleaning import line_amount
+from shoplens.operators.cleaning import is_returned_line, is_valid_line, line_amount, normalize_types
 from shoplens.session import ensure_checkpoint_dir
 
 
@@ -81,6 +81,21 @@ def rfm_table(clean: DataFrame) -> DataFrame:
     return rfm_from_orders(orders)
 
 
+def net_customer_spend(raw: DataFrame) -> DataFrame:
+    """Each customer's spend on purchases, the value they returned, and the difference.
+
+    Purchases are the clean lines; returns are cleaned by the same rules, so a
+    redelivered return counts once too.  Both come from one scan and one
+    de-duplication.  A return counts even if its purchase is not in the data, so
+    the net spend can be negative.
+    """
+    lines = normalize_types(raw.where(is_valid_line() | is_returned_line())).distinct()
+    spent = F.sum(F.greatest(line_amount(), F.lit(0))).cast("decimal(18,2)")
+    returned = F.sum(F.greatest(-line_amount(), F.lit(0))).cast("decimal(18,2)")
+    both = lines.groupBy("customer_id").agg(spent.alias("gross_spend"), returned.alias("returned_value"))
+    return both.withColumn("net_spend", (F.col("gross_spend") - F.col("returned_value")).cast("decimal(18,2)"))
+
+
 def latest_customer_country(clean: DataFrame) -> DataFrame:
     """Each customer's country: the country of their latest clean line.
 
@@ -121,6 +136,24 @@ SELECT customer_id,
 FROM o CROSS JOIN r
 """
 
+# Over a view ``invoice_lines``.
+NET_CUSTOMER_SPEND_SQL = """
+WITH lines AS (
+    SELECT DISTINCT CAST(round(CAST(trim(customer_id) AS DECIMAL(38,18)), 0) AS BIGINT) AS customer_id,
+           invoice_no, stock_code, quantity, invoice_date, CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(10,2)) AS unit_price, country
+    FROM invoice_lines
+    WHERE trim(customer_id) <> '' AND stock_code IS NOT NULL AND invoice_no IS NOT NULL AND unit_price > 0
+      AND (quantity < 0 OR quantity > 0 AND NOT starts_with(invoice_no, 'C'))
+), s AS (
+    SELECT customer_id, coalesce(sum(quantity * unit_price) FILTER (WHERE quantity > 0), 0) AS gross,
+           coalesce(-sum(quantity * unit_price) FILTER (WHERE quantity < 0), 0) AS returned
+    FROM lines GROUP BY customer_id
+)
+SELECT customer_id, CAST(gross AS DECIMAL(18,2)) AS gross_spend, CAST(returned AS DECIMAL(18,2)) AS returned_value,
+       CAST(gross - returned AS DECIMAL(18,2)) AS net_spend
+FROM s
+"""
+
 LATEST_CUSTOMER_COUNTRY_SQL = """
 SELECT customer_id, country
 FROM (

@@ -1,7 +1,7 @@
 """Runnable jobs over a data folder of the shop's tables.
 
 Each job takes a Spark session and a folder holding ``invoice_lines``,
-``scored_customers`` and ``lookup_requests`` (Parquet) and returns the job's
+``scored_customers``, ``lookup_requests`` and ``products`` (Parquet) and returns the job's
 result as a DataFrame.  The clean lines, the customer metrics and the scored
 customers are tables that a later run over the same data folder replaces; they
 and all working tables stand under the session's shared checkpoint folder
@@ -17,8 +17,10 @@ from shoplens.operators import (
     cleaning,
     clustering,
     dashboard,
+    history,
     insights,
     labels,
+    products,
     reports,
     rfm,
     scoring,
@@ -29,6 +31,7 @@ from shoplens.sources import csv_files
 from shoplens.sources.tables import (
     read_invoice_lines,
     read_lookup_requests,
+    read_products,
     read_scored_customers,
     replace_table,
     table_preview as preview,
@@ -79,6 +82,10 @@ def build_rfm_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(_metrics(spark, data_dir), result_folder(spark, data_dir, "customer_metrics"))
 
 
+def net_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.net_customer_spend(read_invoice_lines(spark, data_dir))
+
+
 def latest_customer_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.latest_customer_country(_clean(spark, data_dir))
 
@@ -111,6 +118,14 @@ def score_method_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_method_crosstab(_metrics(spark, data_dir))
 
 
+def monthly_segment_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.monthly_segment_moves(_clean(spark, data_dir))
+
+
+def observed_winback_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.observed_winback_rates(_clean(spark, data_dir))
+
+
 def rule_cluster_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = scoring.rfm_rule_segments(scoring.rfm_ntile_scores(_metrics(spark, data_dir)))
     return insights.rule_cluster_crosstab(rules, _scored(spark, data_dir))
@@ -175,6 +190,15 @@ def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment the customers anew and count their moves from the labels of the earlier export."""
+    store = pipeline.Store(result_folder(spark, data_dir, "segmentation"))
+    metrics = replace_table(_metrics(spark, data_dir), store.metrics)
+    return pipeline.segment_migration(
+        metrics, _scored(spark, data_dir), store.scored, store.path("export/rfm_scored"), n_init=N_INIT
+    )
+
+
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     store = pipeline.Store(scratch_folder(spark, "segmentation"))
     return pipeline.stage_row_counts(
@@ -270,6 +294,18 @@ def monthly_revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.monthly_revenue_by_segment(_clean(spark, data_dir), _scored(spark, data_dir))
 
 
+def cross_sell_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Repeated lines don't change who bought what, so they need not be removed.
+    lines = cleaning.normalize_types(cleaning.filter_valid_lines(read_invoice_lines(spark, data_dir)))
+    return products.cross_sell_offers(lines, _scored(spark, data_dir), read_products(spark, data_dir))
+
+
+def category_revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.category_revenue_by_segment(
+        _clean(spark, data_dir), _scored(spark, data_dir), read_products(spark, data_dir)
+    )
+
+
 # Dashboard -----------------------------------------------------------------------
 
 

@@ -14,13 +14,13 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators import clustering, labels, reports, scoring
 from shoplens.operators.cleaning import clean_transactions, line_amount
 from shoplens.operators.rfm import customer_orders, rfm_table
-from shoplens.session import scratch_folder
+from shoplens.session import ensure_checkpoint_dir, scratch_folder
 from shoplens.sources.csv_files import export_scored_csv
 from shoplens.sources.raw_lines import load_raw_lines
 from shoplens.sources.tables import replace_table, table_has_rows
@@ -98,6 +98,32 @@ def segment_customers(
     return stored
 
 
+def label_moves(before: DataFrame, now: DataFrame) -> DataFrame:
+    """How many customers went from each label of ``before`` to each label of ``now``.
+
+    Both have one row per customer with ``segment_label``.  A customer missing
+    from one of them has null for its label.
+    """
+    before = before.select("customer_id", F.col("segment_label").alias("earlier_label"))
+    pairs = before.join(now.select("customer_id", F.col("segment_label").alias("current_label")), "customer_id", "full")
+    moves = pairs.groupBy("earlier_label", "current_label").agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
+    # At most one row for each pair of labels.
+    return moves.withColumn("earlier_customers", F.sum("customers").over(Window.partitionBy("earlier_label")))
+
+
+def segment_migration(
+    rfm: DataFrame, earlier: DataFrame, scored_table: str, export_path: str, **sweep_options
+) -> DataFrame:
+    """Segment the customers anew, store them, and count the moves from their labels in ``earlier``.
+
+    The earlier labels are copied first, so ``earlier`` may be the very table
+    that this run replaces.
+    """
+    ensure_checkpoint_dir(rfm.sparkSession)
+    before = earlier.select("customer_id", "segment_label").checkpoint(eager=True)
+    return label_moves(before, segment_customers(rfm, scored_table, export_path, **sweep_options))
+
+
 def refresh_segments(
     spark: SparkSession, csv_path: str, store_root: str, export_path: str, **sweep_options
 ) -> DataFrame:

@@ -99,3 +99,10 @@ LOOKUP_REQUEST_SCHEMA = T.StructType(
         T.StructField("requested_at", T.TimestampNTZType()),
     ]
 )
+
+PRODUCT_SCHEMA = T.StructType(
+    [
+        T.StructField("stock_code", T.StringType()),
+        T.StructField("category", T.StringType()),
+    ]
+)

@@ -1,7 +1,7 @@
 """Reading the shop's tables from a data folder and writing result tables.
 
 A data folder holds one Parquet table per name (``invoice_lines.parquet``,
-``scored_customers.parquet``, ``lookup_requests.parquet``).  Result tables are
+``scored_customers.parquet``, ``lookup_requests.parquet``, ``products.parquet``).  Result tables are
 Parquet folders replaced whole on every run, like the derived tables of the
 original database.
 """
@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.schemas import INVOICE_LINE_SCHEMA, LOOKUP_REQUEST_SCHEMA, SCORED_EXPORT_SCHEMA
+from shoplens.schemas import INVOICE_LINE_SCHEMA, LOOKUP_REQUEST_SCHEMA, PRODUCT_SCHEMA, SCORED_EXPORT_SCHEMA
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,6 +42,11 @@ def read_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, table_path(data_dir, "lookup_requests"), LOOKUP_REQUEST_SCHEMA)
 
 
+def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product list with one category, or none, for each stock code."""
+    return _read(spark, table_path(data_dir, "products"), PRODUCT_SCHEMA)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Scan a whole result table."""
     return spark.read.parquet(path)

@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.operators.cleaning import filter_valid_lines, line_amount, normalize_types
 from shoplens.operators.dashboard import lookup_customers
+from shoplens.operators.reengagement import churn_trigger_days, purchase_periods, silence_alerts
 from shoplens.operators.rfm import rfm_from_orders
 from shoplens.operators.scoring import rfm_ntile_scores, rfm_rule_segments
 from shoplens.schemas import CLEAN_COLUMNS
@@ -222,6 +223,39 @@ def stream_rule_segments(
     return _run(writer, available_now)
 
 
+def stream_reengagement_alerts(
+    lines: DataFrame, scored: DataFrame, alerts_root: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep a table of alerts for customers who stay away longer than the churn trigger.
+
+    The trigger is the median recency of the At Risk customers in ``scored``,
+    which must stay the same for one checkpoint.  Every batch replaces the
+    table, as time passes for all customers alike, so a late line changes or
+    withdraws the alerts it disproves.  The state is the first and last purchase
+    of each customer in every period as long as the trigger; repeated lines
+    change nothing in it, so none of them has to be remembered.
+    """
+    days = churn_trigger_days(scored)
+    if days is None:
+        lines, days = lines.where(F.lit(False)), 0
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        # The batch is read twice; without the cache its stateful steps would run twice.
+        batch = batch.persist()
+        try:
+            write_state(silence_alerts(batch, days), alerts_root, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = (
+        purchase_periods(clean_line_candidates(lines), days)
+        .writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(refresh)
+    )
+    return _run(writer, available_now)
+
+
 def stream_lookup_customers(
     requests: DataFrame,
     scored: DataFrame,

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from shoplens.session import RECOMMENDED_CONF
 
-TABLES = ("invoice_lines", "scored_customers", "lookup_requests")
+TABLES = ("invoice_lines", "scored_customers", "lookup_requests", "products")
 
 
 def data_root() -> str:
