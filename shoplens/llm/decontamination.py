@@ -24,12 +24,9 @@ _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def _words(text: Column) -> Column:
-    """Words in their own case; null and blank texts have none."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), _SEPARATORS), "")
-
-
-def _lower_ascii(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """Words with A-Z in lower case and all else unchanged; null and blank texts have none."""
+    folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.array_remove(F.split(F.coalesce(folded, F.lit("")), _SEPARATORS), "")
 
 
 def _runs(words: Column, length: int) -> Column:
@@ -39,11 +36,8 @@ def _runs(words: Column, length: int) -> Column:
 
 
 def _with_fingerprints(df: DataFrame, lengths: list[int]) -> DataFrame:
-    """Add column ``fingerprints_<length>``: one hash for each window of that many words.
-
-    Needs ``folded``, the words with case removed.
-    """
-    df = df.withColumn("groups", _runs(F.col("folded"), _GROUP)) if WINDOW in lengths else df
+    """Add column ``fingerprints_<length>``: one hash for each window of that many ``words``."""
+    df = df.withColumn("groups", _runs(F.col("words"), _GROUP)) if WINDOW in lengths else df
     for length in lengths:
         if length == WINDOW:
             inner = WINDOW - _GROUP
@@ -51,7 +45,7 @@ def _with_fingerprints(df: DataFrame, lengths: list[int]) -> DataFrame:
             starts = F.slice(groups, 1, F.greatest(F.size(groups) - inner, F.lit(0)))
             prints = F.transform(starts, lambda g, i: F.least(g, *(F.get(groups, i + k) for k in range(1, inner + 1))))
         else:
-            prints = _runs(F.col("folded"), length)
+            prints = _runs(F.col("words"), length)
         df = df.withColumn(f"fingerprints_{length}", prints)
     return df
 
@@ -65,13 +59,22 @@ def _windows(df: DataFrame, lengths: list[int], wanted, *columns: str) -> DataFr
         )
         found = df.select(*columns, "words", F.explode(F.filter(numbered, wanted(length))).alias("at"))
         text = F.array_join(F.slice("words", F.col("at.start") + 1, length), " ")
-        found = found.select(
-            *columns, "at.fingerprint", "at.start", F.lit(length).alias("length"), _lower_ascii(text).alias("window")
-        )
+        found = found.select(*columns, "at.fingerprint", "at.start", F.lit(length).alias("length"), text.alias("window"))
         out = found if out is None else out.union(found)
     return out
 
 
+def _covered(spans: Column) -> Column:
+    """How many words the sorted spans (start, end) cover together."""
+    start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("reach"))
+
+    def add(done: Column, span: Column) -> Column:
+        new = F.greatest(span["end"] - F.greatest(span["start"], done["reach"]), F.lit(0))
+        return F.struct((done["n"] + new).alias("n"), F.greatest(done["reach"], span["end"]).alias("reach"))
+
+    return F.reduce(spans, start, add, lambda done: done["n"])
+
+
 def benchmark_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``n_words``, ``n_hit`` and ``item_ids``.
 
@@ -82,10 +85,12 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
     order, the items with such windows.
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and
-    ``text``.  Null and empty texts have no words and match nothing.  An item
-    without an id marks words but is not listed.  Rows of ``docs`` that share an
-    id get the hits of all of them; a document without an id has none.
+    ``text``; other columns are left out.  Null and empty texts have no words and
+    match nothing.  An item without an id marks words but is not listed.  Rows of
+    ``docs`` that share an id get the hits of all of them; a document without an
+    id has none.
     """
+    docs = docs.select("doc_id", "text")
     items = items.select("item_id", _words(F.col("text")).alias("words")).where(F.size("words") > 0)
     items = items.withColumn("item_length", F.least(F.size("words"), F.lit(WINDOW)))
     # At most WINDOW different lengths.
@@ -95,42 +100,53 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
         return counted.select(
             "*", F.lit(0).cast("bigint").alias("n_hit"), F.array().cast("array<bigint>").alias("item_ids")
         )
-    # Full lower case folds more letters than A-Z, so it can only add candidates.
-    folded = F.transform("words", F.lower)
-    items = _with_fingerprints(items.withColumn("folded", folded), lengths)
     windows = stored(
-        _windows(items, lengths, lambda length: lambda x: F.col("item_length") == length, "item_id"), "item_windows"
+        _windows(
+            _with_fingerprints(items, lengths), lengths, lambda length: lambda x: F.col("item_length") == length, "item_id"
+        ),
+        "item_windows",
     )
 
-    words = _words(F.lower("text"))
-    known = docs.where(F.col("doc_id").isNotNull())
-    prints = _with_fingerprints(known.select("doc_id", words.alias("folded")), lengths)
+    known = docs.where(F.col("doc_id").isNotNull()).select("doc_id", _words(F.col("text")).alias("words"))
     all_prints = F.array_distinct(F.concat(*(F.col(f"fingerprints_{n}") for n in lengths)))
     hits = (
-        prints.select("doc_id", F.explode(all_prints).alias("fingerprint"))
+        _with_fingerprints(known, lengths)
+        .select("doc_id", F.explode(all_prints).alias("fingerprint"))
         .join(windows.select("fingerprint").distinct(), "fingerprint", "left_semi")
         .groupBy(F.col("doc_id").alias("hit_doc"))
         .agg(F.collect_set("fingerprint").alias("hits"))
     )
     near = known.join(stored(hits, "fingerprint_hits"), F.col("doc_id") == F.col("hit_doc"))
-    near = near.select("doc_id", "hits", _words(F.col("text")).alias("words")).withColumn("folded", folded)
     found = _windows(
         _with_fingerprints(near, lengths),
         lengths,
         lambda length: lambda x: F.array_contains("hits", x["fingerprint"]),
         "doc_id",
     )
-    matches = found.drop("fingerprint").join(windows.select("item_id", "length", "window").distinct(), ["length", "window"])
-    inside = F.array_distinct(
-        F.flatten(F.collect_set(F.sequence(F.col("start"), F.col("start") + F.col("length") - 1)))
+    found = stored(
+        found.join(windows.select("length", "window").distinct(), ["length", "window"], "left_semi")
+        .groupBy("doc_id", "length", "window")
+        .agg(F.collect_set("start").alias("starts")),
+        "shared_windows",
     )
-    overlap = matches.groupBy(F.col("doc_id").alias("hit_doc")).agg(
-        F.size(inside).cast("bigint").alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("item_ids")
+    # Words are marked without the items, as many of them may share a window.
+    spans = F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end"))))
+    marked = found.select("doc_id", "length", F.explode("starts").alias("start")).groupBy(F.col("doc_id").alias("hit_doc"))
+    marked = marked.agg(_covered(spans).cast("bigint").alias("n_hit"))
+    listed = (
+        found.select("doc_id", "length", "window")
+        .join(windows.select("item_id", "length", "window").distinct(), ["length", "window"])
+        .groupBy(F.col("doc_id").alias("listed_doc"))
+        .agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
     )
-    none = F.array().cast(overlap.schema["item_ids"].dataType)
-    return counted.join(overlap, F.col("doc_id") == F.col("hit_doc"), "left").select(
-        "doc_id",
-        "n_words",
-        F.coalesce("n_hit", F.lit(0).cast("bigint")).alias("n_hit"),
-        F.coalesce("item_ids", none).alias("item_ids"),
+    none = F.array().cast(listed.schema["item_ids"].dataType)
+    return (
+        counted.join(marked, F.col("doc_id") == F.col("hit_doc"), "left")
+        .join(listed, F.col("doc_id") == F.col("listed_doc"), "left")
+        .select(
+            "doc_id",
+            "n_words",
+            F.coalesce("n_hit", F.lit(0).cast("bigint")).alias("n_hit"),
+            F.coalesce("item_ids", none).alias("item_ids"),
+        )
     )

@@ -21,8 +21,10 @@ from shoplens.llm.words import IS_MARK, LOWER, Texts, find_words, repeats, span_
 # Labelled documents that the machine is fitted on, at most.
 TRAINING_ROWS = 20_000
 BUCKETS = 1 << 18
-_TERMS = 256  # buckets that enter the machine
 _FACTORS = 8
+# A term enters the machine once its documents' labels stray this many standard
+# deviations from what the terms already in it predict.
+_TELLING = 3.0
 
 
 def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -34,72 +36,116 @@ def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return words.row[~before], buckets[~before].astype(np.int64)
 
 
+class _Incidence:
+    """Which terms each text holds: a sparse matrix of zeros and ones."""
+
+    def __init__(self, rows: np.ndarray, terms: np.ndarray, n_rows: int, n_terms: int):
+        self._by_row = self._order(rows, terms, n_rows)
+        self._by_term = self._order(terms, rows, n_terms)
+
+    @staticmethod
+    def _order(keys: np.ndarray, others: np.ndarray, n: int) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+        sizes = np.bincount(keys, minlength=n)
+        used = np.flatnonzero(sizes)
+        return n, used, (np.cumsum(sizes) - sizes)[used], others[np.argsort(keys, kind="stable")]
+
+    @staticmethod
+    def _sum(order: tuple[int, np.ndarray, np.ndarray, np.ndarray], values: np.ndarray) -> np.ndarray:
+        n, used, starts, others = order
+        out = np.zeros((len(values), n))
+        if len(used):
+            for k, row in enumerate(values):
+                out[k, used] = np.add.reduceat(row[others], starts)
+        return out
+
+    def per_row(self, values: np.ndarray) -> np.ndarray:
+        """For each row of ``values`` (one number per term), its sums over the terms of each text."""
+        return self._sum(self._by_row, values)
+
+    def per_term(self, values: np.ndarray) -> np.ndarray:
+        """For each row of ``values`` (one number per text), its sums over the texts with each term."""
+        return self._sum(self._by_term, values)
+
+
+def _log_odds(x: _Incidence, bias, weights: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log odds of each text and the sums of its terms' factors."""
+    # A term does not meet itself, so its own square is taken off.
+    alone = weights - 0.5 * (factors**2).sum(0)
+    sums = x.per_row(np.vstack([alone, factors]))
+    return bias + sums[0] + 0.5 * (sums[1:] ** 2).sum(0), sums[1:]
+
+
+def _probability(log_odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(log_odds, -500, 500)))
+
+
 @dataclass
 class FactorizationMachine:
-    """``column`` maps a bucket to its term, the last of which stands for all unused buckets."""
+    """Weights and factors of the terms in ``buckets``, which ascend; all others weigh nothing."""
 
-    column: np.ndarray
+    buckets: np.ndarray
     bias: float
     weights: np.ndarray
     factors: np.ndarray
 
+    def incidence(self, rows: np.ndarray, buckets: np.ndarray, n: int) -> _Incidence:
+        terms = np.searchsorted(self.buckets, buckets)
+        known = terms < len(self.buckets)
+        known[known] = self.buckets[terms[known]] == buckets[known]
+        return _Incidence(rows[known], terms[known], n, len(self.buckets))
+
     def score(self, rows: np.ndarray, buckets: np.ndarray, n: int) -> np.ndarray:
         """Probability that each of ``n`` texts is toxic, from its distinct buckets."""
-        terms = self.column[buckets]
-        used = terms < len(self.weights)
-        x = np.zeros((n, len(self.weights)), np.float32)
-        x[rows[used], terms[used]] = 1
-        raw = _raw(x, self.bias, self.weights, self.factors)[0].astype(np.float64)
-        return 1 / (1 + np.exp(-raw))
+        return _probability(_log_odds(self.incidence(rows, buckets, n), self.bias, self.weights, self.factors)[0])
 
-
-def _raw(x, bias, weights, factors):
-    """Log odds of each row of ``x``, which holds zeros and ones, and its sums of factors."""
-    factors = factors.astype(np.float32)
-    # A term does not meet itself, so its own square is taken off.
-    alone = weights.astype(np.float32) - 0.5 * (factors**2).sum(1)
-    sums = x @ factors
-    return bias + x @ alone + 0.5 * (sums**2).sum(1), sums
+    def with_terms(self, buckets: np.ndarray, random: np.random.Generator) -> FactorizationMachine:
+        """The machine with further terms, whose factors begin near zero."""
+        order = np.argsort(np.concatenate([self.buckets, buckets]), kind="stable")
+        factors = np.hstack([self.factors, random.normal(0, 0.05, (_FACTORS, len(buckets)))])
+        weights = np.concatenate([self.weights, np.zeros(len(buckets))])
+        return FactorizationMachine(
+            np.concatenate([self.buckets, buckets])[order], self.bias, weights[order], factors[:, order]
+        )
 
 
-def fit_machine(
-    rows: np.ndarray, buckets: np.ndarray, y: np.ndarray, steps: int = 250, rate: float = 0.05, decay: float = 1e-4
-) -> FactorizationMachine:
-    """Fit logistic loss by Adam on the buckets whose documents differ most in their labels."""
-    seen = np.bincount(buckets, minlength=BUCKETS).astype(float)
-    toxic = np.bincount(buckets, y[rows], BUCKETS)
-    share = y.mean() if len(y) else 0.0
-    apart = np.abs(toxic - seen * share) / np.sqrt(seen * share * (1 - share) + 1)
-    chosen = np.argsort(-apart, kind="stable")[:_TERMS]
-    column = np.full(BUCKETS, len(chosen))
-    column[chosen] = np.arange(len(chosen))
-    start = np.log((y.sum() + 1) / (len(y) - y.sum() + 1))
-    values = [
-        np.array(start),
-        np.zeros(len(chosen)),
-        np.random.default_rng(11).normal(0, 0.05, (len(chosen), _FACTORS)),
-    ]
-    if share in (0.0, 1.0):
-        return FactorizationMachine(column, float(start), values[1], np.zeros_like(values[2]))
-    terms = column[buckets]
-    used = terms < len(chosen)
-    x = np.zeros((len(y), len(chosen)), np.float32)
-    x[rows[used], terms[used]] = 1
+def _descend(machine: FactorizationMachine, x: _Incidence, y: np.ndarray, steps: int, rate: float, decay: float) -> FactorizationMachine:
+    """Lower the logistic loss by Adam over all texts at once."""
+    values = [np.array(machine.bias), machine.weights, machine.factors]
     mean, square = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
     for t in range(1, steps + 1):
-        raw, sums = _raw(x, *values)
-        error = ((1 / (1 + np.exp(-raw)) - y) / len(y)).astype(np.float32)
-        single = x.T @ error
-        slopes = [
-            error.sum(),
-            single + decay * values[1],
-            x.T @ (error[:, None] * sums) + (decay - single[:, None]) * values[2],
-        ]
+        raw, sums = _log_odds(x, *values)
+        error = (_probability(raw) - y) / len(y)
+        single, *paired = x.per_term(np.vstack([error, error * sums]))
+        slopes = [error.sum(), single + decay * values[1], np.array(paired) + (decay - single) * values[2]]
         for k, slope in enumerate(slopes):
             mean[k] = 0.9 * mean[k] + 0.1 * slope
             square[k] = 0.999 * square[k] + 0.001 * slope**2
             values[k] = values[k] - rate * (mean[k] / (1 - 0.9**t)) / (np.sqrt(square[k] / (1 - 0.999**t)) + 1e-8)
-    return FactorizationMachine(column, float(values[0]), values[1], values[2])
+    return FactorizationMachine(machine.buckets, float(values[0]), values[1], values[2])
+
+
+def fit_machine(
+    rows: np.ndarray, buckets: np.ndarray, y: np.ndarray, steps: int = 250, rate: float = 0.05, decay: float = 1e-4
+) -> FactorizationMachine:
+    """Fit a machine to the labels ``y`` of texts with the given distinct buckets.
+
+    All terms compete.  Those whose documents are labelled otherwise than the
+    machine predicts enter it, however many they are, and it is fitted again,
+    until no term outside it has anything to add.
+    """
+    start = float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))
+    machine = FactorizationMachine(np.empty(0, np.int64), start, np.empty(0), np.empty((_FACTORS, 0)))
+    random = np.random.default_rng(11)
+    while True:
+        expected = machine.score(rows, buckets, len(y))
+        surprise = np.bincount(buckets, (y - expected)[rows], BUCKETS)
+        spread = np.sqrt(np.bincount(buckets, (expected * (1 - expected))[rows], BUCKETS) + 1)
+        telling = np.abs(surprise) >= _TELLING * spread
+        telling[machine.buckets] = False
+        if not telling.any():
+            return machine
+        machine = machine.with_terms(np.flatnonzero(telling), random)
+        machine = _descend(machine, machine.incidence(rows, buckets, len(y)), y, steps, rate, decay)
 
 
 def _sample_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

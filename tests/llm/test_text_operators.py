@@ -21,7 +21,7 @@ from shoplens.llm.packing import pack_documents
 from shoplens.llm.set_join import near_duplicates
 from shoplens.llm.span_dedup import remove_repeated_passages
 from shoplens.llm.quality import fit_quality, judge_quality
-from shoplens.llm.toxicity import fit_toxicity, score_toxicity
+from shoplens.llm.toxicity import fit_machine, fit_toxicity, score_toxicity
 from shoplens.llm.trees import fit_trees
 from shoplens.llm.url_reputation import judge_pages
 
@@ -148,6 +148,16 @@ def test_benchmark_windows_are_found_at_any_length(spark, docs, empty, texts):
     assert {r["n_hit"] for r in benchmark_overlap(docs, table.limit(0)).collect()} == {0}
 
 
+def test_benchmark_windows_shared_by_items_and_in_greek_capitals(spark):
+    # Made-up prompts that all begin alike, and a word whose lower case depends on its neighbours.
+    prompt = "answer the following question in one short sentence and explain"
+    items = [(i, f"{prompt} number{i} why") for i in range(300)] + [(900, "Ο.Σ. ΕΝΑ")]
+    docs = [(1, f"so {prompt.upper()} it"), (2, "Ο.Σ. ΕΝΑ"), (3, "ο.σ. ένα"), (4, f"{prompt} number7 why " * 2)]
+    table = spark.createDataFrame([(*d, 0, 0, 0) for d in docs], "doc_id long, text string, hits int, words int, start int")
+    got = {r[0]: tuple(r)[1:] for r in benchmark_overlap(table, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert got == {1: (12, 10, list(range(300))), 2: (3, 3, [900]), 3: (3, 0, []), 4: (24, 24, list(range(300)))}
+
+
 def test_packed_pieces_hold_every_token_once(docs, empty, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
@@ -239,6 +249,25 @@ def test_classifiers_hold_on_held_out_documents(spark):
     assert scored.toxic[flagged].mean() > 0.9 and flagged[scored.toxic == 1].mean() > 0.7
 
 
+def test_terms_that_are_toxic_only_together_are_learned_among_many_others():
+    # Made-up texts: terms 1 and 2 are harmless alone, 100 to 399 are toxic alone, from 1000 on none is.
+    random = np.random.default_rng(5)
+    rows, terms, toxic = [], [], np.zeros(8000)
+    for i in range(len(toxic)):
+        own = set(random.integers(1000, 6000, 20))
+        own |= {t for t in (1, 2) if random.random() < 0.2}
+        if random.random() < 0.1:
+            own |= set(random.integers(100, 400, 4))
+        toxic[i] = {1, 2} <= own or min(own - {1, 2}) < 1000
+        rows += [i] * len(own)
+        terms += sorted(own)
+    machine = fit_machine(np.array(rows), np.array(terms), toxic)
+    score = lambda *own: machine.score(np.zeros(len(own), np.int64), np.array(own), 1)[0]
+    assert len(machine.buckets) > 280
+    assert max(score(1), score(2), score(1, 1000), score(2, 2000)) < 0.2 and score(1, 2) > 0.8
+    assert all(score(t, t + 1, t + 2, t + 3) > 0.8 for t in range(100, 396))
+
+
 def test_license_notices_are_told_from_other_text(spark, docs):
     notices = [(100, "some words\nReleased under the MIT License."), (101, "Licensed under CC BY-NC 4.0."), (102, "a license to drive"), (103, None)]
     table = docs.select("doc_id", "text").union(spark.createDataFrame(notices, "doc_id long, text string"))
