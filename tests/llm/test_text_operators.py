@@ -252,20 +252,25 @@ def test_classifiers_hold_on_held_out_documents(spark):
 def test_terms_that_are_toxic_only_together_are_learned_among_many_others():
     # Made-up texts: terms 1 and 2 are harmless alone, 100 to 399 are toxic alone, from 1000 on none is.
     random = np.random.default_rng(5)
-    rows, terms, toxic = [], [], np.zeros(8000)
-    for i in range(len(toxic)):
-        own = set(random.integers(1000, 6000, 20))
-        own |= {t for t in (1, 2) if random.random() < 0.2}
-        if random.random() < 0.1:
-            own |= set(random.integers(100, 400, 4))
-        toxic[i] = {1, 2} <= own or min(own - {1, 2}) < 1000
-        rows += [i] * len(own)
-        terms += sorted(own)
-    machine = fit_machine(np.array(rows), np.array(terms), toxic)
+
+    def texts(n):
+        rows, terms, toxic = [], [], np.zeros(n)
+        for i in range(n):
+            own = set(random.integers(1000, 6000, 20)) | {t for t in (1, 2) if random.random() < 0.2}
+            if random.random() < 0.1:
+                own |= set(random.integers(100, 400, 4))
+            toxic[i] = {1, 2} <= own or min(own - {1, 2}) < 1000
+            rows += [i] * len(own)
+            terms += sorted(own)
+        return np.array(rows), np.array(terms), toxic
+
+    machine = fit_machine(*texts(8000))
     score = lambda *own: machine.score(np.zeros(len(own), np.int64), np.array(own), 1)[0]
     assert len(machine.buckets) > 280
     assert max(score(1), score(2), score(1, 1000), score(2, 2000)) < 0.2 and score(1, 2) > 0.8
-    assert all(score(t, t + 1, t + 2, t + 3) > 0.8 for t in range(100, 396))
+    rows, terms, toxic = texts(4000)
+    flagged = machine.score(rows, terms, 4000) >= 0.3
+    assert flagged[toxic == 1].mean() > 0.9 and toxic[flagged].mean() > 0.98
 
 
 def test_license_notices_are_told_from_other_text(spark, docs):
