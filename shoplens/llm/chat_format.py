@@ -40,39 +40,44 @@ def unescape(text: str) -> str:
 
 
 class PartVisitor:
-    """Flattens the parts of one turn and notes what they attach."""
+    """Flattens the parts of one turn and notes what they attach.
+
+    Texts that follow each other are joined before they are escaped, so that no
+    control string can come together from their ends.
+    """
 
     def __init__(self) -> None:
-        self.pieces: list[str] = []
+        self._done: list[str] = []
+        self._texts: list[str] = []
         self.attachments: list[str | None] = []
         self.tokens = 0
 
     def visit(self, part: dict) -> None:
         kind = part["type"] or "text"
         if kind == "text":
-            self.pieces.append(part["text"] or "")
+            self._texts.append(part["text"] or "")
         elif kind in UNIT_TOKENS:
             self.attachment(kind, part)
         else:
             raise ValueError(f"unknown part type: {kind}")
 
     def attachment(self, kind: str, part: dict) -> None:
-        self.pieces.append(f"<{kind}:{len(self.attachments)}>")
+        self._done += [escape("".join(self._texts)), f"<{kind}:{len(self.attachments)}>"]
+        self._texts.clear()
         self.attachments.append(part["uri"])
         units = 1 if part["units"] is None else part["units"]
         self.tokens += units * UNIT_TOKENS[kind]
 
+    def body(self) -> str:
+        return "".join([*self._done, escape("".join(self._texts))])
+
 
 def format_turn(role: str | None, parts: list[dict] | None) -> dict:
     """One turn's segment, the span of it under the loss mask, and its attachments."""
     visitor = PartVisitor()
-    escaped = []
     for part in parts or ():
-        before = len(visitor.pieces)
         visitor.visit(part)
-        is_text = (part["type"] or "text") == "text"
-        escaped += [escape(x) if is_text else x for x in visitor.pieces[before:]]
-    body = "".join(escaped)
+    body = visitor.body()
     head = f"{OPEN}{quote(role or '', safe=' ')}\n"
     masked = role == "assistant"
     return {

@@ -63,6 +63,11 @@ def _signed(hashes: np.ndarray) -> pa.Array:
     return pa.array(hashes.view(np.int64))
 
 
+def _source(batch: pa.RecordBatch, rows: np.ndarray) -> list[pa.Array]:
+    """Id and hash of the texts in the given rows."""
+    return [pa.array(batch.column(name).to_numpy(zero_copy_only=False)[rows]) for name in ("doc_id", "text_hash")]
+
+
 def _anchors_of(batch: pa.RecordBatch, length: int) -> Iterator[np.ndarray]:
     for texts in text_groups(batch.column(1)):
         rows, _, _, anchors = _edges(texts, length)
@@ -73,9 +78,8 @@ def _anchors_of(batch: pa.RecordBatch, length: int) -> Iterator[np.ndarray]:
 
 
 def _path_rows(batches: Iterator[pa.RecordBatch], length: int, repeated) -> Iterator[pa.RecordBatch]:
-    names = ["anchor", "content", "doc_id", "start", "length"]
+    names = ["anchor", "content", "doc_id", "text_hash", "start", "length"]
     for batch in batches:
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
         for texts in text_groups(batch.column(1)):
             rows, start, edges, anchors = _edges(texts, length)
             begin = _paths(rows, anchors)
@@ -95,7 +99,7 @@ def _path_rows(batches: Iterator[pa.RecordBatch], length: int, repeated) -> Iter
                 [
                     _signed(anchors[begin]),
                     _signed(content),
-                    pa.array(ids[rows[begin] + texts.first_row]),
+                    *_source(batch, rows[begin] + texts.first_row),
                     pa.array(start[begin], pa.int32()),
                     pa.array(n_edges + length - 1, pa.int32()),
                 ],
@@ -105,13 +109,12 @@ def _path_rows(batches: Iterator[pa.RecordBatch], length: int, repeated) -> Iter
 
 def _edge_rows(batches: Iterator[pa.RecordBatch], length: int, branching) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
         for texts in text_groups(batch.column(1)):
             rows, start, edges, anchors = _edges(texts, length)
             hit = branching(anchors)
             yield pa.record_batch(
-                [_signed(edges[hit]), pa.array(ids[rows[hit] + texts.first_row]), pa.array(start[hit], pa.int32())],
-                names=["edge", "doc_id", "start"],
+                [_signed(edges[hit]), *_source(batch, rows[hit] + texts.first_row), pa.array(start[hit], pa.int32())],
+                names=["edge", "doc_id", "text_hash", "start"],
             )
 
 
@@ -157,17 +160,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     ``docs`` needs ``doc_id`` (integer) and ``text``; all columns are kept, and
     ``n_words`` and ``n_removed`` are added, replacing columns of these names.
     Null, empty and short texts lose nothing; null becomes empty text.  Rows
-    that share an id count as one document, in which a passage found in only
-    some of the rows is cut at the same place in all; a document without an id
-    takes part in no comparison.
+    that share an id count as one document, so they lose no passage to each
+    other; a document without an id takes part in no comparison.
     """
     docs = docs.drop("n_words", "n_removed")
-    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), "text")
+    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("text_hash"))
     repeated = find_repeated(texts, partial(_anchors_of, length=length), text_bytes(texts) // _BYTES_PER_PATH)
     paths = stored(
         texts.mapInArrow(
             partial(_path_rows, length=length, repeated=repeated),
-            "anchor bigint, content bigint, doc_id bigint, start int, length int",
+            "anchor bigint, content bigint, doc_id bigint, text_hash bigint, start int, length int",
         ),
         "repeated_paths",
     )
@@ -183,10 +185,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
         "path_groups",
     )
     straight = (
-        paths.select("anchor", "doc_id", "start", "length")
+        paths.select("anchor", "doc_id", "text_hash", "start", "length")
         .join(groups.where("not branches"), "anchor")
         .where("doc_id > first_doc")
-        .select("doc_id", "start", "length")
+        .select("doc_id", "text_hash", "start", "length")
     )
 
     # Listed twice, every branching anchor enters the filter of repeated keys.
@@ -196,7 +198,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     )
     edges = stored(
         texts.mapInArrow(
-            partial(_edge_rows, length=length, branching=branching), "edge bigint, doc_id bigint, start int"
+            partial(_edge_rows, length=length, branching=branching), "edge bigint, doc_id bigint, text_hash bigint, start int"
         ),
         "branching_edges",
     )
@@ -210,15 +212,17 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     single = (
         edges.join(first, "edge")
         .where("doc_id > first_doc")
-        .select("doc_id", "start", F.lit(length).alias("length"))
+        .select("doc_id", "text_hash", "start", F.lit(length).alias("length"))
     )
+    # Rows that share an id are told apart by their text.
+    span = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("length")
     spans = (
         straight.union(single)
-        .select(F.col("doc_id").alias("_span_doc"), (F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("length")).alias("span"))
-        .groupBy("_span_doc")
-        .agg(F.collect_list("span").alias("_span_list"))
+        .groupBy(F.col("doc_id").alias("_span_doc"), F.col("text_hash").alias("_span_text"))
+        .agg(F.collect_list(span).alias("_span_list"))
     )
     columns = [c for c in docs.columns if c != "text"]
     schema = docs.select(*columns, "text").schema.add("n_words", "long").add("n_removed", "long")
-    joined = docs.join(spans, F.col("doc_id") == F.col("_span_doc"), "left").drop("_span_doc")
+    same_row = (F.col("doc_id") == F.col("_span_doc")) & (F.xxhash64("text") == F.col("_span_text"))
+    joined = docs.join(spans, same_row, "left").drop("_span_doc", "_span_text")
     return joined.mapInArrow(partial(_cut, columns=columns), schema).select(*docs.columns, "n_words", "n_removed")

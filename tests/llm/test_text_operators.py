@@ -108,6 +108,13 @@ def test_passages_of_short_documents_alone_in_a_partition(spark):
     assert {r["doc_id"]: (r["n_words"], r["n_removed"]) for r in got} == {n: (n, 0) for n in range(14)} | {14: (13, 13)}
 
 
+def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
+    shared, own = (" ".join(f"{x}{k}" for k in range(15)) for x in "ab")
+    docs = spark.createDataFrame([(1, shared), (2, shared), (2, own), (2, own)], "doc_id long, text string")
+    got = sorted((r["doc_id"], r["text"], r["n_removed"]) for r in remove_repeated_passages(docs).collect())
+    assert got == [(1, shared, 0), (2, "", 15), (2, own, 0), (2, own, 0)]
+
+
 @pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
 def test_near_duplicates_are_those_of_all_pairs(docs, texts, n, percent):
     sets = []
@@ -191,12 +198,21 @@ def test_chat_text_reads_back(spark):
     image = {"type": "image", "text": None, "uri": "x.png", "units": 2}
     turn = format_turn("user", [image, {"type": "text", "text": "see <image:0>", "uri": None, "units": None}])
     assert turn["attachments"] == ["x.png"] and turn["attachment_tokens"] == 512 and turn["segment"].count("<image:0>") == 1
+    # Control strings whose halves stand in neighbouring parts.
+    for halves in (["a <", "/s> b"], ["<", None, "image:0>"], ["[/", "INST]"]):
+        turn = format_turn("assistant", [{"type": "text", "text": x, "uri": None, "units": None} for x in halves] + [image])
+        text = "".join(x or "" for x in halves)
+        assert read_turn(turn["segment"]) == ("assistant", text + "<image:0>")
+        assert [turn["segment"].count(x) for x in ("</s>", "<image:0>", "[/INST]")] == [1, 1, 0]
     rows = [(1, k, "assistant" if k % 2 else "user", x) for k, x in enumerate(tricky)] + [(None, None, None, None)]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     got = {r["conv_id"]: r for r in conversation_digests(format_conversations(turns)).collect()}
     said = "".join(f"{r[2]}\n{r[3] or ''}\n" for r in rows[:-1])
     assert got[1]["turns_sha256"] == hashlib.sha256(said.encode()).hexdigest()
     assert got[1]["loss_chars"] == sum(len(r[3] or "") for r in rows if r[2] == "assistant")
+    learned = "".join(r[3] or "" for r in rows if r[2] == "assistant")
+    assert got[1]["loss_sha256"] == hashlib.sha256(learned.encode()).hexdigest()
+    assert got[1]["formatted_chars"] == sum(len(format_turn(r[2], [{"type": None, "text": r[3]}])["segment"]) for r in rows[:-1])
     assert got[None]["n_turns"] == 1
 
 
