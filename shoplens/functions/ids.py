@@ -54,7 +54,9 @@ UNICODE_DIGITS, ASCII_DIGITS = _decimal_digit_tables()
 
 # A finite decimal number: optional sign, digits with an optional point and
 # fraction, optional exponent.  Checked after digits were mapped to ASCII.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# \z is the very end; $ would also match before a final line feed.
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
 
 def typed_customer_number(text: Column) -> Column:
     """A typed id as a whole number truncated toward zero, or null if invalid.
@@ -65,10 +67,10 @@ def typed_customer_number(text: Column) -> Column:
     ascii_text = F.translate(F.trim(text), UNICODE_DIGITS, ASCII_DIGITS)
     # Plain numbers are cut at the point as text and exponents read as decimals,
     # so no digit is lost; what no bigint holds is no customer's number.
-    whole = F.regexp_extract(ascii_text, r"^([+-]?[0-9]+)\.?[0-9]*$", 1).try_cast("bigint")
+    whole = F.regexp_extract(ascii_text, r"^([+-]?[0-9]+)\.?[0-9]*\z", 1).try_cast("bigint")
     exact = ascii_text.try_cast("decimal(38,18)")
     truncated = F.when(exact < 0, F.ceil(exact)).otherwise(F.floor(exact)).try_cast("bigint")
-    plain = ascii_text.rlike(r"^[+-]?[0-9]+\.?[0-9]*$")
+    plain = ascii_text.rlike(r"^[+-]?[0-9]+\.?[0-9]*\z")
     return F.when(typed_number_is_valid(text), F.when(plain, whole).otherwise(truncated))
 
 

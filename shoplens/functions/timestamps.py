@@ -24,7 +24,7 @@ def wall_clock_micros(ts: Column) -> Column:
 def us_date_time(text: Column) -> Column:
     """A zone-less time stamp from text like ``'1/6/2023 9:05'`` (month/day/year
     hour:minute), or null when the text has another form or impossible fields."""
-    pattern = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+    pattern = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
     part = [F.regexp_extract(text, pattern, i) for i in range(1, 6)]
     matched = text.rlike(pattern)
     return F.when(

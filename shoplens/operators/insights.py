@@ -9,6 +9,7 @@ from shoplens.functions import duck_sql as _sql
 from shoplens.functions.joins import salted_key_join
 from shoplens.functions.numeric import cents, money, ratio_half_up
 from shoplens.functions.ranking import with_positions
+from shoplens.functions.timestamps import MICROS_PER_DAY, wall_clock_micros
 from shoplens.operators.cleaning import line_amount
 from shoplens.operators.rfm import latest_customer_country
 
@@ -261,10 +262,8 @@ def invoice_gaps(clean: DataFrame) -> DataFrame:
         (F.col("_pos") + F.lit(1)).alias("_pos"),
     )
     pairs = ordered.join(earlier, "_pos").where(F.col("customer_id") == F.col("_prev_customer"))
-    return pairs.select(
-        "customer_id",
-        F.timestamp_diff("DAY", F.col("_prev_t"), F.col("t")).cast("int").alias("gap_days"),
-    )
+    apart = wall_clock_micros(F.col("t")) - wall_clock_micros(F.col("_prev_t"))
+    return pairs.select("customer_id", F.floor(apart / F.lit(MICROS_PER_DAY)).cast("int").alias("gap_days"))
 
 
 def repeat_purchase_gaps(clean: DataFrame, scored: DataFrame) -> DataFrame:

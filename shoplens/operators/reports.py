@@ -8,6 +8,8 @@ rounded half away from zero from exact sums.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,6 @@ from shoplens.functions.ranking import tile_of_position, with_positions
 from shoplens.operators.cleaning import line_amount
 
 
-
 def _all() -> Window:
     """The whole result as one window; used only on grouped, bounded rows."""
     return Window.partitionBy()
@@ -96,7 +97,8 @@ def winback_value(
         F.coalesce(F.sum(F.when(is_label, spend)), F.lit(0).cast("decimal(38,0)")).alias("_s"),
         F.coalesce(F.sum(spend), F.lit(0).cast("decimal(38,0)")).alias("_t"),
     )
-    low, high = (int(round(r * 100)) for r in rates)
+    # Shares of a cent in whole hundredths of a percent.
+    low, high = (round(Decimal(str(rate)) * 10_000) for rate in rates)
     none = F.col("at_risk_customers") == 0
     zero0 = F.lit(0).cast("decimal(20,0)")
     return totals.select(
@@ -105,10 +107,10 @@ def winback_value(
         F.when(none, F.lit(0).cast("decimal(4,1)"))
         .otherwise(ratio_half_up(F.col("_s"), F.col("_t"), 1, 4, 100))
         .alias("pct_of_total_revenue"),
-        F.when(none, zero0).otherwise(ratio_half_up(F.col("_s") * low, F.lit(10000), 0, 20)).alias(
+        F.when(none, zero0).otherwise(ratio_half_up(F.col("_s") * low, F.lit(1_000_000), 0, 20)).alias(
             "recovery_at_15pct"
         ),
-        F.when(none, zero0).otherwise(ratio_half_up(F.col("_s") * high, F.lit(10000), 0, 20)).alias(
+        F.when(none, zero0).otherwise(ratio_half_up(F.col("_s") * high, F.lit(1_000_000), 0, 20)).alias(
             "recovery_at_20pct"
         ),
     )

@@ -208,7 +208,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.report_refresh(
-        _scored(spark, data_dir), _clean(spark, data_dir), scratch_folder(spark, "reports")
+        _scored(spark, data_dir), _clean(spark, data_dir), result_folder(spark, data_dir, "reports")
     )
 
 

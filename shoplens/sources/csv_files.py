@@ -43,7 +43,7 @@ def _parse_date(text):
 
 
 def read_transactions_csv(
-    spark: SparkSession, path: str, encoding: str = "ISO-8859-1", multi_line: bool = False
+    spark: SparkSession, path: str, encoding: str = "ISO-8859-1", multi_line: bool | None = None
 ) -> DataFrame:
     """Raw invoice lines from the shop's CSV export.
 
@@ -51,14 +51,18 @@ def read_transactions_csv(
     field is read as text, missing-value tokens become null, then quantity,
     date and price are cast; unit_price keeps the value written.  A missing
     file, a header without eight fields and a malformed line all fail the job.
-    ``multi_line`` allows quoted line breaks but stops Spark from splitting a
-    file across tasks, so it is off by default.
+    Quoted fields may hold line breaks.  Spark can't split such a file across
+    tasks, so the file is searched for them first; ``multi_line`` answers the
+    question beforehand.
     """
     if not _path_exists(spark, path):
         raise FileNotFoundError(f"invoice file not found: {path}")
     width = _header_width(spark, path, encoding)
     if width != len(RAW_COLUMNS):
         raise ValueError(f"{path}: the header has {width} fields, expected {len(RAW_COLUMNS)}")
+    if multi_line is None:
+        quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+        multi_line = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
     text_schema = T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS])
     text = (
         spark.read.schema(text_schema)
