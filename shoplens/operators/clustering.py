@@ -4,30 +4,28 @@ Each step is a Spark job over the customer table:
 
 * features are three column expressions after one aggregate of means and
   deviations;
-* k-means is MLlib's distributed Lloyd iteration, restarted with several
-  seeds, keeping the restart with the least within-cluster squared distance;
-* the winning centres are then refined by further Lloyd steps until no
-  customer changes cluster, so every customer is nearest to the mean of its
-  own cluster;
+* k-means starts several times from a bounded sample, and one pass over the
+  customers moves the centres of all restarts of all k together;
+* the restart with the least within-cluster squared distance goes on until
+  every customer is nearest to the mean of its own cluster;
 * the silhouette is computed on a bounded sample of every cluster: its points
   are broadcast and each task scores its share of them with NumPy.
 
-Only centres (k x 3 numbers), per-k scores and the bounded silhouette sample
-ever reach the driver.
+Only centres (k x 3 numbers), per-k scores and the bounded samples ever reach
+the driver.  Sums of features are exact, so neither the order nor the
+partitioning of the customers changes a result.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +34,18 @@ METRICS = ("recency_days", "frequency", "monetary")
 DEFAULT_KS = (3, 4, 5, 6)
 MIN_CLUSTER_SHARE = 0.02
 
+# Customers whose clusters the restarts begin with, about.
+START_SAMPLE = 10_000
+
+# Features enter sums as whole multiples of 2**-32, which add up exactly.
+_UNIT = 2.0**32
+
+# Centres rest when none moves by more than this share of the distance between
+# centres.  Then no customer is nearer to another mean by a millionth.
+_REST = 2e-7
+# Restarts are compared once none of them moves by more than this share.
+_ROUGH = 1e-3
+
 # Customers that a silhouette sample takes from a small cluster at least.
 LEAST_OF_CLUSTER = 30
 
@@ -100,101 +110,126 @@ class Clustering:
         return nearest_centre(self.centres)
 
 
-# Customers per partition of the cached k-means points.  Each Lloyd step is
-# one Spark job; fewer, fuller partitions keep small customer tables from
-# paying task overhead while large ones still spread over the cluster.
-ROWS_PER_PARTITION = 200_000
+def _cluster_sums(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Customers, feature sums (in units) and squared distance of each centre's cluster."""
+    apart = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    nearest = apart.argmin(axis=1)
+    whole = np.rint(points * _UNIT).astype(np.int64)
+    out = np.zeros((len(centres), 5), dtype=object)
+    for j in range(len(centres)):
+        own = nearest == j
+        out[j] = [int(own.sum()), *(int(x) for x in whole[own].sum(axis=0)), float(apart[own, j].sum())]
+    return out
 
 
-def _points(features: DataFrame) -> DataFrame:
-    """Feature vectors, cached for the many passes of k-means.
-
-    Partitions and row order follow from the customers alone, so a seeded run
-    over the same customers is repeatable on any cluster.
-    """
-    parts = 1 + features.count() // ROWS_PER_PARTITION
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-        features.select("customer_id", *FEATURES)
-    )
-    return assembled.repartitionByRange(parts, "customer_id").sortWithinPartitions("customer_id").persist()
-
-
-def _refine(features: DataFrame, centres: list[list[float]], max_steps: int = 1000) -> list[list[float]]:
-    """Lloyd steps until no customer changes cluster.
-
-    Each step is one aggregate: the means of the clusters under the current
-    centres, and how many customers those centres assign differently from the
-    previous ones.  When none moved, the current centres are the means of the
-    very assignment they produce, so every customer is nearest to the mean of
-    its own cluster.  Clusters that still change after ``max_steps`` are an error.
-    """
-    previous = None
-    current = [list(map(float, c)) for c in centres]
-    for _ in range(max_steps):
-        seg = nearest_centre(current)
-        moved = F.lit(0) if previous is None else F.when(seg != nearest_centre(previous), 1).otherwise(0)
-        rows = (
-            features.groupBy(seg.alias("s"))
-            .agg(*[F.avg(f).alias(f) for f in FEATURES], F.sum(moved).alias("_moved"))
-            .collect()
-        )
-        if previous is not None and sum(r["_moved"] for r in rows) == 0:
-            return current
-        means = {r["s"]: [r[f] for f in FEATURES] for r in rows}
-        previous, current = current, [means.get(j, current[j]) for j in range(len(current))]
-    raise RuntimeError(f"clusters still change after {max_steps} steps")
+def _restart_sums(batches: Iterator[pa.RecordBatch], restarts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        points = np.column_stack([batch.column(f).to_numpy(zero_copy_only=False) for f in FEATURES])
+        rows = [(i, j, *x) for i, centres in restarts.items() for j, x in enumerate(_cluster_sums(points, centres))]
+        yield pa.record_batch([pa.array(c) for c in zip(*rows)], names=["restart", "cluster", "n", "x", "y", "z", "cost"])
 
 
-def _fit_one(points: DataFrame, k: int, seed: int, max_iter: int) -> tuple[float, list[list[float]]]:
-    model = KMeans(
-        k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="_seg"
-    ).fit(points)
-    return float(model.summary.trainingCost), [list(map(float, c)) for c in model.clusterCenters()]
-
-
-def _best_fits(
-    features: DataFrame,
-    ks: tuple[int, ...],
-    seed: int,
-    n_init: int,
-    max_iter: int,
-    parallelism: int,
-) -> dict[int, "Clustering"]:
-    """For every k, the best of ``n_init`` seeded restarts, refined until stable.
-
-    All restarts of all k are independent Spark jobs submitted from one thread
-    pool, so they share the cluster instead of running one after another.
-    """
-    points = _points(features)
-    combos = [(k, s) for k in ks for s in range(seed, seed + n_init)]
+def _all_sums(features: DataFrame, restarts: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """:func:`_cluster_sums` of every restart over all customers, in one pass."""
+    sums = features.select(*FEATURES).mapInArrow(
+        partial(_restart_sums, restarts=restarts),
+        "restart long, cluster long, n long, x long, y long, z long, cost double",
+    )
+    totals = [F.sum(F.col(c).cast("decimal(20,0)")).alias(c) for c in "xyz"]
+    # One row for each centre.
+    rows = sums.groupBy("restart", "cluster").agg(F.sum("n").alias("n"), *totals, F.sum("cost").alias("cost")).collect()
+    out = {i: np.zeros((len(centres), 5), dtype=object) for i, centres in restarts.items()}
+    for r in rows:
+        out[r["restart"]][r["cluster"]] = [r["n"], int(r["x"]), int(r["y"]), int(r["z"]), r["cost"]]
+    return out
+
+
+def _moved(centres: np.ndarray, sums: np.ndarray, sample: np.ndarray) -> np.ndarray:
+    """The means of the clusters; a centre without customers goes to the sampled customer farthest from all centres."""
+    moved = centres.copy()
+    for j, (n, *totals, _) in enumerate(sums):
+        if n:
+            moved[j] = [t / n / _UNIT for t in totals]
+    for j in np.flatnonzero(sums[:, 0] == 0):
+        apart = ((sample[:, None, :] - moved[None, :, :]) ** 2).sum(axis=2).min(axis=1)
+        if apart.max() > 0:
+            moved[j] = sample[apart.argmax()]
+    return moved
+
+
+def _shift(before: np.ndarray, after: np.ndarray) -> float:
+    """The farthest way of a centre as a share of the least distance between two centres."""
+    gaps = np.sqrt(((after[:, None, :] - after[None, :, :]) ** 2).sum(axis=2))
+    gaps = gaps[gaps > 0]
+    return float(np.sqrt(((after - before) ** 2).sum(axis=1)).max() / (gaps.min() if len(gaps) else 1.0))
+
+
+def _start(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Clusters of the sample, begun from customers drawn far apart."""
+    random = np.random.default_rng(seed)
+    centres = sample[[random.integers(len(sample))]]
+    while len(centres) < k:
+        apart = ((sample[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).min(axis=1)
+        weights = apart / apart.sum() if apart.sum() > 0 else None
+        centres = np.vstack([centres, sample[random.choice(len(sample), p=weights)]])
+    while True:
+        before, centres = centres, _moved(centres, _cluster_sums(sample, centres), sample)
+        if _shift(before, centres) <= _ROUGH:
+            return centres
+
+
+def _settle(
+    features: DataFrame, restarts: dict[int, np.ndarray], sample: np.ndarray, tolerance: float
+) -> dict[int, tuple[float, np.ndarray]]:
+    """Move the centres of all restarts until they rest; returns their cost and centres that have customers."""
+    done = {}
+    while restarts:
+        sums = _all_sums(features, restarts)
+        moving = {}
+        for i, centres in restarts.items():
+            moved = _moved(centres, sums[i], sample)
+            if _shift(centres, moved) <= tolerance:
+                done[i] = (float(sums[i][:, 4].sum()), moved[sums[i][:, 0] > 0])
+            else:
+                moving[i] = moved
+        restarts = moving
+    return done
+
+
+def _first_customers(features: DataFrame, size: int, seed: int) -> np.ndarray:
+    """Features of about ``size`` customers, drawn by a seeded hash of their id; of all, if there are fewer."""
+    customers = features.count()
+    if customers == 0:
+        raise ValueError("k-means needs customers")
+    place = F.xxhash64("customer_id", F.lit(seed))
+    share = min(size / customers, 1)
+    drawn = features.where(place <= int((2 * share - 1) * (2**63 - 1))) if share < 1 else features
+    rows = drawn.select("customer_id", *FEATURES).toPandas().sort_values(["customer_id", *FEATURES])
+    return rows[list(FEATURES)].to_numpy(dtype=float)
+
+
+def _best_fits(features: DataFrame, ks: tuple[int, ...], seed: int, n_init: int) -> dict[int, Clustering]:
+    """For every k, the best of ``n_init`` seeded restarts, moved until it rests."""
+    features = features.select("customer_id", *FEATURES).persist()
     try:
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(combos)))) as pool:
-            runs = list(pool.map(lambda ks_: (ks_[0], _fit_one(points, ks_[0], ks_[1], max_iter)), combos))
-            starts = [min((run for kk, run in runs if kk == k), key=lambda r: r[0]) for k in ks]
-            stable = list(pool.map(lambda start: _refine(points, start[1]), starts))
+        sample = _first_customers(features, START_SAMPLE, seed)
+        restarts = {k * n_init + i: _start(sample, k, seed + i) for k in ks for i in range(n_init)}
+        compared = _settle(features, restarts, sample, _ROUGH)
+        best = {k: min((compared[k * n_init + i] for i in range(n_init)), key=lambda run: run[0]) for k in ks}
+        fits = _settle(features, {k: centres for k, (_, centres) in best.items()}, sample, _REST)
     finally:
-        points.unpersist()
-    best: dict[int, Clustering] = {}
-    for k, (cost, _), centres in zip(ks, starts, stable):
-        refined = sorted(centres, key=lambda c: tuple(c))
-        best[k] = Clustering(k=len(refined), centres=refined, cost=cost)
-    return best
+        features.unpersist()
+    return {k: Clustering(len(centres), sorted(map(list, centres)), cost) for k, (cost, centres) in fits.items()}
 
 
-def fit_kmeans(
-    features: DataFrame,
-    k: int = 4,
-    seed: int = 42,
-    n_init: int = 10,
-    max_iter: int = 300,
-    parallelism: int = 8,
-) -> Clustering:
+def fit_kmeans(features: DataFrame, k: int = 4, seed: int = 42, n_init: int = 10) -> Clustering:
     """Euclidean k-means, best of ``n_init`` seeded restarts (seeds seed..seed+n_init-1).
 
-    The best restart is refined until stable and its clusters are numbered by
-    the order of their centres.
+    Every customer is nearest to the mean of its own cluster.  Clusters are
+    numbered by the order of their centres; there are fewer than ``k`` only if
+    the customers have fewer distinct features.
     """
-    return _best_fits(features, (k,), seed, n_init, max_iter, parallelism)[k]
+    return _best_fits(features, (k,), seed, n_init)[k]
 
 
 def kmeans_fit(features: DataFrame, k: int = 4, seed: int = 42, n_init: int = 10) -> DataFrame:
@@ -323,7 +358,6 @@ def sweep_k(
     seed: int = 42,
     n_init: int = 10,
     sample_size: int = 3000,
-    parallelism: int = 8,
 ) -> list[KChoice]:
     """Fit every k, score it, and mark the chosen one.
 
@@ -335,7 +369,7 @@ def sweep_k(
     """
     features = features.persist()
     try:
-        models = _best_fits(features, tuple(ks), seed, n_init, 300, parallelism)
+        models = _best_fits(features, tuple(ks), seed, n_init)
         size_cols = []
         for k, model in models.items():
             seg = model.assign()
