@@ -17,6 +17,7 @@ from shoplens.operators import (
     cleaning,
     clustering,
     dashboard,
+    forecasts,
     history,
     insights,
     labels,
@@ -126,6 +127,14 @@ def observed_winback_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.observed_winback_rates(_clean(spark, data_dir))
 
 
+def churn_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasts.churn_probability(_clean(spark, data_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasts.customer_lifetime_value(_clean(spark, data_dir))
+
+
 def rule_cluster_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = scoring.rfm_rule_segments(scoring.rfm_ntile_scores(_metrics(spark, data_dir)))
     return insights.rule_cluster_crosstab(rules, _scored(spark, data_dir))
