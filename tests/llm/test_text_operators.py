@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_benchmark_leaks, keep_one_of_each
 from shoplens.llm.chat_format import conversation_digests, escape, format_conversations, format_turn, read_turn, unescape
+from shoplens.llm import licenses
 from shoplens.llm.decontamination import benchmark_overlap
 from shoplens.llm.licenses import find_licenses, fit_notices
 from shoplens.llm.line_dedup import remove_repeated_lines
@@ -328,6 +329,38 @@ def test_standard_headers_bodies_and_identifiers_of_licenses_are_found(spark):
     assert got == {k: [family] if family else [] for k, (family, _) in enumerate(notices)}
 
 
+def test_near_relatives_among_licenses_are_told_apart(spark):
+    # Made-up sentences, most of them in wordings that the model was not fitted on.
+    notices = [
+        ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published"),
+        ("agpl", "This program is licensed under the GNU Affero General Public License v3."),
+        ("cc-by-sa", "The pictures are licensed under CC BY-SA 4.0."),
+        ("cc-by-nd", "Licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+        ("cc-by-nc-nd", "licensed under CC BY-NC-ND 4.0"),
+        ("mit", "The library is available under the terms of the MIT license."),
+        ("mit", "License: MIT"),
+        ("unknown", "Released under the Eclipse Public License"),
+        (None, "She wrote a long paper on the MIT License and the GNU General Public License."),
+        (None, "Ich fahre mit dem Rad, an apache flew over, and he has a license to drive."),
+    ]
+    rows = [(k, text) for k, (_, text) in enumerate(notices)]
+    model = fit_notices()
+    got = {r["doc_id"]: r["licenses"] for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    assert got == {k: [family] if family else [] for k, (family, _) in enumerate(notices)}
+    # These ways to grant a licence, or to mention one, are in none of the lists.
+    names = [(family, name) for family, known in licenses.NAMES.items() for name in known if "License" in name]
+    granted = [(family, f"We license this package to everybody under the {name}.") for family, name in names]
+    mentioned = [(None, f"Nobody in the office had heard of the {name} before.") for _, name in names]
+    rows = [(k, text) for k, (_, text) in enumerate(granted + mentioned)]
+    got = {r["doc_id"]: r["licenses"] for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    answers = [got[k] for k in range(len(rows))]
+    assert all(a in ([], ["unknown"], [family]) for a, (family, _) in zip(answers, granted))
+    assert sum(a == [family] for a, (family, _) in zip(answers, granted)) >= 0.8 * len(granted)
+    # New ways to mention a licence are the model's weak side.
+    assert sum(a != [] for a in answers[len(granted):]) <= 0.5 * len(mentioned)
+    assert find_licenses(spark.createDataFrame([], "doc_id long, text string"), model).collect() == []
+
+
 def test_copies_and_leaks_are_dropped_by_row(spark, scratch):
     a, b, c, d = (" ".join(f"{x}{k}" for k in range(60)) for x in "abcd")
     rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, c), (None, d), (None, d)]
