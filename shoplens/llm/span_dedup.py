@@ -164,12 +164,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     other; a document without an id takes part in no comparison.
     """
     docs = docs.drop("n_words", "n_removed")
-    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("text_hash"))
+    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), "text", F.hash("text").alias("text_hash"))
     repeated = find_repeated(texts, partial(_anchors_of, length=length), text_bytes(texts) // _BYTES_PER_PATH)
     paths = stored(
         texts.mapInArrow(
             partial(_path_rows, length=length, repeated=repeated),
-            "anchor bigint, content bigint, doc_id bigint, text_hash bigint, start int, length int",
+            "anchor bigint, content bigint, doc_id bigint, text_hash int, start int, length int",
         ),
         "repeated_paths",
     )
@@ -198,7 +198,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     )
     edges = stored(
         texts.mapInArrow(
-            partial(_edge_rows, length=length, branching=branching), "edge bigint, doc_id bigint, text_hash bigint, start int"
+            partial(_edge_rows, length=length, branching=branching), "edge bigint, doc_id bigint, text_hash int, start int"
         ),
         "branching_edges",
     )
@@ -223,6 +223,6 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     )
     columns = [c for c in docs.columns if c != "text"]
     schema = docs.select(*columns, "text").schema.add("n_words", "long").add("n_removed", "long")
-    same_row = (F.col("doc_id") == F.col("_span_doc")) & (F.xxhash64("text") == F.col("_span_text"))
+    same_row = (F.col("doc_id") == F.col("_span_doc")) & (F.hash("text") == F.col("_span_text"))
     joined = docs.join(spans, same_row, "left").drop("_span_doc", "_span_text")
     return joined.mapInArrow(partial(_cut, columns=columns), schema).select(*docs.columns, "n_words", "n_removed")
