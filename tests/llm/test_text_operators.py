@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_benchmark_leaks, keep_one_of_each
 from shoplens.llm.chat_format import conversation_digests, escape, format_conversations, format_turn, read_turn, unescape
-from shoplens.llm import licenses
+from shoplens.llm import licenses, set_join
+from shoplens.llm.count_sketch import CELLS, FrequencyLevels
 from shoplens.llm.decontamination import benchmark_overlap
 from shoplens.llm.licenses import find_licenses, fit_notices
 from shoplens.llm.line_dedup import remove_repeated_lines
@@ -132,6 +133,25 @@ def test_near_duplicates_are_those_of_all_pairs(docs, texts, n, percent):
     assert sorted(map(tuple, near_duplicates(docs, n, percent).collect()), key=str) == sorted(want, key=str)
 
 
+@pytest.mark.parametrize("percent", [90])
+def test_shared_phrases_make_no_large_clusters_when_the_filter_is_full(spark, monkeypatch, percent):
+    # A table too large for the filter and the counts: all keys pass, and all seem equally common.
+    monkeypatch.setattr(set_join, "_FILTER_BITS", 1 << 8)
+    level = FrequencyLevels(spark.sparkContext.broadcast(bytes(CELLS)))
+    monkeypatch.setattr(set_join, "count_keys", lambda docs, keys_of: level)
+    clusters = []
+    compare = set_join._compare
+    monkeypatch.setattr(set_join, "_compare", lambda docs, found, *rest: clusters.append(found) or compare(docs, found, *rest))
+    random = np.random.default_rng(5)
+    phrases = [" ".join(f"p{k}w{j}" for j in range(6)) for k in range(2000)]
+    texts = [" ".join(phrases[k] for k in random.integers(0, 2000, 40)) for _ in range(300)]
+    # Every tenth text gets a near copy that lacks its last words.
+    texts += [text.rsplit(" ", 4)[0] for text in texts[::10]]
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, percent).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {k: k if k < 300 else (k - 300) * 10 for k in range(330)}
+    assert max(r["count"] for r in clusters[0].groupBy("component").count().collect()) < 100
+
+
 def test_benchmark_windows_are_found_at_any_length(spark, docs, empty, texts):
     words_of = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text or ""))
     items = [(1, " ".join(words_of(texts[9][1])[5:30])), (2, "ONE"), (3, None), (4, ""), (5, "a-b"), (None, " ".join(words_of(texts[12][1])[:10]))]
