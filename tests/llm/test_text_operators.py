@@ -133,7 +133,7 @@ def test_near_duplicates_are_those_of_all_pairs(docs, texts, n, percent):
     assert sorted(map(tuple, near_duplicates(docs, n, percent).collect()), key=str) == sorted(want, key=str)
 
 
-@pytest.mark.parametrize("percent", [90])
+@pytest.mark.parametrize("percent", [90, 80])
 def test_shared_phrases_make_no_large_clusters_when_the_filter_is_full(spark, monkeypatch, percent):
     # A table too large for the filter and the counts: all keys pass, and all seem equally common.
     monkeypatch.setattr(set_join, "_FILTER_BITS", 1 << 8)
