@@ -3,24 +3,18 @@ labels and lookups, kept current as files arrive.
 
 Exactly-once rests on two built-in mechanisms:
 
-* de-duplication is Spark's streaming ``dropDuplicates`` on the seven clean
-  columns, whose state is saved in the checkpoint with every batch, so a line
-  redelivered days or months later, in any batch and across restarts, passes
-  only once;
+* the clean lines table and the alerts keep Spark's streaming state, which is
+  saved in the checkpoint with every batch, so a line redelivered days or months
+  later, in any batch and across restarts, passes only once;
 * sinks are either Spark's file sink (its commit log makes appends
-  exactly-once) or a ``foreachBatch`` upsert of full current values into a
-  slotted table (see :mod:`shoplens.streaming.state_tables`), which is
-  idempotent when a batch is replayed.
-
-Counts of distinct customers and invoices are not summed per batch: each is a
-separate de-duplication of (month, customer) or (month, invoice) pairs that
-feeds one streaming aggregation, which emits the full current figures of every
-month or customer a batch touched.
-
-A dominant customer makes its (month, customer) pair hot.  Pairs are therefore
-de-duplicated in two stages: first per pair and salt bucket (a hash of another
-column spreads the hot pair's rows over many tasks), then per pair, which sees
-at most ``SALT_BUCKETS`` rows of any pair over the whole stream.
+  exactly-once) or ``foreachBatch`` writes into tables that a replayed batch
+  leaves the same (see :mod:`shoplens.streaming.state_tables`).
+
+Monthly figures and customer summaries count distinct customers and invoices, so
+they can't be summed over batches.  Their streams store the distinct clean lines
+beside the table, once, and derive the figures from these lines after each batch.
+One batch query over stored lines costs far less than a look into streaming state
+for every line and every pair of keys.
 """
 
 from __future__ import annotations
@@ -29,34 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.operators.cleaning import filter_valid_lines, line_amount, normalize_types
+from shoplens.operators.cleaning import filter_valid_lines, normalize_types
 from shoplens.operators.dashboard import lookup_customers
+from shoplens.operators.insights import monthly_revenue
 from shoplens.operators.reengagement import churn_trigger_days, purchase_periods, silence_alerts
-from shoplens.operators.rfm import rfm_from_orders
+from shoplens.operators.rfm import customer_orders, rfm_from_orders
 from shoplens.operators.scoring import rfm_ntile_scores, rfm_rule_segments
 from shoplens.schemas import CLEAN_COLUMNS
-from shoplens.streaming.state_tables import read_state, upsert_state, write_state
-
-
-# Buckets a hot key's rows are spread over before its final de-duplication.
-SALT_BUCKETS = 16
-
-
-def distinct_keys(df: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
-    """First occurrence of every combination of ``keys`` in a stream, skew-safe.
-
-    The first de-duplication is keyed on the keys plus a salt bucket taken
-    from ``spread_by``, so the rows of one hot key land in up to
-    ``SALT_BUCKETS`` tasks; the second keeps one row per key from at most that
-    many survivors.
-    """
-    salt = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(SALT_BUCKETS))
-    return (
-        df.withColumn("_salt", salt)
-        .dropDuplicates([*keys, "_salt"])
-        .dropDuplicates(keys)
-        .select(*keys)
-    )
+from shoplens.streaming.state_tables import read_state, store_new_rows, upsert_state, write_state
 
 
 def clean_line_candidates(lines: DataFrame) -> DataFrame:
@@ -69,6 +43,11 @@ def new_clean_lines(lines: DataFrame) -> DataFrame:
     return clean_line_candidates(lines).dropDuplicates(CLEAN_COLUMNS)
 
 
+def _lines_of(table_root: str) -> str:
+    """Where the clean lines stand from which the table at ``table_root`` is derived."""
+    return f"{table_root.rstrip('/')}/clean_lines"
+
+
 def _run(writer, available_now: bool) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -94,85 +73,27 @@ def stream_clean_lines(
     return _run(writer, available_now)
 
 
-def _month():
-    return F.trunc(F.col("invoice_date"), "month")
-
-
-def monthly_figures_stream(lines: DataFrame) -> DataFrame:
-    """Current monthly revenue, distinct customers and distinct invoices of
-    every month touched by a batch (update mode)."""
-    clean = clean_line_candidates(lines)
-    revenue = clean.dropDuplicates(CLEAN_COLUMNS).select(
-        _month().alias("month"),
-        line_amount().cast("decimal(20,2)").alias("revenue"),
-        F.lit(0).cast("long").alias("customers"),
-        F.lit(0).cast("long").alias("orders"),
-    )
-    dated = clean.withColumn("month", _month())
-    customers = distinct_keys(dated, ["month", "customer_id"], "invoice_no").select(
-        "month", F.lit(0).cast("decimal(20,2)").alias("revenue"),
-        F.lit(1).cast("long").alias("customers"), F.lit(0).cast("long").alias("orders"),
-    )
-    orders = distinct_keys(dated, ["month", "invoice_no"], "stock_code").select(
-        "month", F.lit(0).cast("decimal(20,2)").alias("revenue"),
-        F.lit(0).cast("long").alias("customers"), F.lit(1).cast("long").alias("orders"),
-    )
-    return (
-        revenue.unionByName(customers)
-        .unionByName(orders)
-        .groupBy("month")
-        .agg(
-            F.sum("customers").cast("bigint").alias("active_customers"),
-            F.sum("orders").cast("bigint").alias("orders"),
-            F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
-        )
-    )
-
-
 def stream_monthly_revenue(
     lines: DataFrame, table_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep the monthly revenue table current; a late line updates its own month."""
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_state(batch, table_root, batch_id, ["month"])
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        _, known = store_new_rows(batch, _lines_of(table_root), batch_id)
+        write_state(monthly_revenue(known), table_root, batch_id)
 
     writer = (
-        monthly_figures_stream(lines)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert)
+        clean_line_candidates(lines)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(refresh)
     )
     return _run(writer, available_now)
 
 
-def customer_summary_stream(lines: DataFrame) -> DataFrame:
-    """Current latest purchase, distinct invoices and spend of every customer
-    touched by a batch (update mode)."""
-    clean = clean_line_candidates(lines)
-    spend = clean.dropDuplicates(CLEAN_COLUMNS).select(
-        "customer_id",
-        F.col("invoice_date").alias("last"),
-        line_amount().cast("decimal(18,2)").alias("amount"),
-        F.lit(0).cast("long").alias("invoices"),
-    )
-    invoices = (
-        distinct_keys(clean, ["customer_id", "invoice_no"], "stock_code")
-        .select(
-            "customer_id",
-            F.lit(None).cast("timestamp_ntz").alias("last"),
-            F.lit(0).cast("decimal(18,2)").alias("amount"),
-            F.lit(1).cast("long").alias("invoices"),
-        )
-    )
-    return (
-        spend.unionByName(invoices)
-        .groupBy("customer_id")
-        .agg(
-            F.max("last").alias("last_purchase_date"),
-            F.sum("invoices").cast("bigint").alias("frequency"),
-            F.sum("amount").cast("decimal(18,2)").alias("monetary"),
-        )
-    )
+def _upsert_summary(batch: DataFrame, table_root: str, batch_id: int) -> None:
+    """Bring the order summary of every customer with new lines up to date."""
+    new, known = store_new_rows(batch, _lines_of(table_root), batch_id)
+    touched = known.join(new.select("customer_id").distinct(), "customer_id", "left_semi")
+    upsert_state(customer_orders(touched), table_root, batch_id, ["customer_id"])
 
 
 def stream_customer_rfm_upsert(
@@ -180,12 +101,11 @@ def stream_customer_rfm_upsert(
 ) -> StreamingQuery:
     """Upsert the customers each batch touched into the order summary table."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_state(batch, table_root, batch_id, ["customer_id"])
+        _upsert_summary(batch, table_root, batch_id)
 
     writer = (
-        customer_summary_stream(lines)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        clean_line_candidates(lines)
+        .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(upsert)
     )
     return _run(writer, available_now)
@@ -207,7 +127,7 @@ def stream_rule_segments(
     """
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        upsert_state(batch, summary_root, batch_id, ["customer_id"])
+        _upsert_summary(batch, summary_root, batch_id)
         summary = read_state(spark, summary_root)
         if summary is None:
             return
@@ -215,9 +135,8 @@ def stream_rule_segments(
         write_state(labelled, labels_root, batch_id)
 
     writer = (
-        customer_summary_stream(lines)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        clean_line_candidates(lines)
+        .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(refresh)
     )
     return _run(writer, available_now)

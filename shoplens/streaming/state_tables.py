@@ -12,6 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from shoplens.sources.tables import path_exists, table_has_rows
 
 BATCH_COLUMN = "_batch_id"
 
@@ -21,8 +24,6 @@ def _slot(root: str, slot: int) -> str:
 
 
 def _slot_batch(spark: SparkSession, root: str, slot: int) -> int | None:
-    from shoplens.sources.tables import table_has_rows
-
     path = _slot(root, slot)
     if not table_has_rows(spark, path):
         return None
@@ -67,3 +68,20 @@ def upsert_state(changed: DataFrame, root: str, batch_id: int, keys: list[str])
         write_state(kept.unionByName(changed), root, batch_id)
     finally:
         changed.unpersist()
+
+
+def store_new_rows(rows: DataFrame, root: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Store the distinct rows that no earlier batch had; return them and all rows stored so far.
+
+    Every batch has a folder of its own.  A replayed batch reads the same earlier
+    folders and replaces its own, so replays are idempotent.
+    """
+    spark = rows.sparkSession
+    schema = StructType([*rows.schema.fields, StructField("batch", LongType())])
+    own = f"{root.rstrip('/')}/batch={batch_id}"
+    if path_exists(spark, root):
+        earlier = spark.read.schema(schema).parquet(root).where(F.col("batch") < batch_id)
+        rows = rows.subtract(earlier.drop("batch"))
+    rows.distinct().write.mode("overwrite").parquet(own)
+    stored = spark.read.schema(schema).parquet(root)
+    return stored.where(F.col("batch") == batch_id).drop("batch"), stored.where(F.col("batch") <= batch_id).drop("batch")
