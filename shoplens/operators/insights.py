@@ -169,9 +169,16 @@ def monthly_revenue(clean: DataFrame) -> DataFrame:
     the two distinct counts then run over that much smaller table.  Undated
     lines form one row with a null month.
     """
-    per_invoice = clean.groupBy(
-        _month().alias("month"), "invoice_no", "customer_id"
-    ).agg(F.sum(line_amount()).alias("_amount"))
+    return revenue_of_months(month_invoices(clean))
+
+
+def month_invoices(clean: DataFrame) -> DataFrame:
+    """Spend per month, invoice and customer."""
+    return clean.groupBy(_month().alias("month"), "invoice_no", "customer_id").agg(F.sum(line_amount()).alias("_amount"))
+
+
+def revenue_of_months(per_invoice: DataFrame) -> DataFrame:
+    """Monthly figures from rows of :func:`month_invoices`, whose spend may be split over several rows."""
     out = per_invoice.groupBy("month").agg(
         F.count_distinct("customer_id").cast("bigint").alias("active_customers"),
         F.count_distinct("invoice_no").cast("bigint").alias("orders"),

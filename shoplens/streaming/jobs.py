@@ -3,34 +3,44 @@ labels and lookups, kept current as files arrive.
 
 Exactly-once rests on two built-in mechanisms:
 
-* the clean lines table and the alerts keep Spark's streaming state, which is
-  saved in the checkpoint with every batch, so a line redelivered days or months
-  later, in any batch and across restarts, passes only once;
+* the alerts keep Spark's streaming state, which is saved in the checkpoint with
+  every batch;
 * sinks are either Spark's file sink (its commit log makes appends
   exactly-once) or ``foreachBatch`` writes into tables that a replayed batch
   leaves the same (see :mod:`shoplens.streaming.state_tables`).
 
+A line redelivered days or months later, in any batch and across restarts, counts
+once: each batch is compared with the stored lines of the invoices it shares with
+them.  That costs far less than a look into streaming state for every line.
+
 Monthly figures and customer summaries count distinct customers and invoices, so
 they can't be summed over batches.  Their streams store the distinct clean lines
-beside the table, once, and derive the figures from these lines after each batch.
-One batch query over stored lines costs far less than a look into streaming state
-for every line and every pair of keys.
+beside the table, and the sums of each batch by invoice, from which the figures
+are derived after each batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.operators.cleaning import filter_valid_lines, normalize_types
 from shoplens.operators.dashboard import lookup_customers
-from shoplens.operators.insights import monthly_revenue
+from shoplens.operators.insights import month_invoices, revenue_of_months
 from shoplens.operators.reengagement import churn_trigger_days, purchase_periods, silence_alerts
 from shoplens.operators.rfm import customer_orders, rfm_from_orders
 from shoplens.operators.scoring import rfm_ntile_scores, rfm_rule_segments
 from shoplens.schemas import CLEAN_COLUMNS
-from shoplens.streaming.state_tables import read_state, store_new_rows, upsert_state, write_state
+from shoplens.streaming.state_tables import (
+    read_state,
+    store_batch,
+    store_new_rows,
+    upsert_state,
+    write_state,
+)
 
 
 def clean_line_candidates(lines: DataFrame) -> DataFrame:
@@ -43,9 +53,17 @@ def new_clean_lines(lines: DataFrame) -> DataFrame:
     return clean_line_candidates(lines).dropDuplicates(CLEAN_COLUMNS)
 
 
-def _lines_of(table_root: str) -> str:
-    """Where the clean lines stand from which the table at ``table_root`` is derived."""
-    return f"{table_root.rstrip('/')}/clean_lines"
+def _add_invoices(
+    batch: DataFrame, table_root: str, batch_id: int, sums: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Store a batch's new clean lines and their ``sums`` beside the table at ``table_root``.
+
+    Returns the sums of this batch and those of all batches so far.  An invoice
+    whose lines came in several batches has a row for each.
+    """
+    root = table_root.rstrip("/")
+    new = store_new_rows(batch, f"{root}/clean_lines", batch_id, "invoice_no")
+    return store_batch(sums(new), f"{root}/invoices", batch_id)
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:
@@ -78,8 +96,8 @@ def stream_monthly_revenue(
 ) -> StreamingQuery:
     """Keep the monthly revenue table current; a late line updates its own month."""
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        _, known = store_new_rows(batch, _lines_of(table_root), batch_id)
-        write_state(monthly_revenue(known), table_root, batch_id)
+        _, invoices = _add_invoices(batch, table_root, batch_id, month_invoices)
+        write_state(revenue_of_months(invoices), table_root, batch_id)
 
     writer = (
         clean_line_candidates(lines)
@@ -91,7 +109,9 @@ def stream_monthly_revenue(
 
 def _upsert_summary(batch: DataFrame, table_root: str, batch_id: int) -> None:
     """Bring the order summary of every customer with new lines up to date."""
-    new, known = store_new_rows(batch, _lines_of(table_root), batch_id)
+    root = f"{table_root.rstrip('/')}/clean_lines"
+    new = store_new_rows(batch, root, batch_id, "invoice_no")
+    known = batch.sparkSession.read.parquet(root).where(F.col("batch") <= batch_id).drop("batch")
     touched = known.join(new.select("customer_id").distinct(), "customer_id", "left_semi")
     upsert_state(customer_orders(touched), table_root, batch_id, ["customer_id"])
 

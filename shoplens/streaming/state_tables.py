@@ -10,6 +10,8 @@ rewrites the same slot, so replays are idempotent.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -18,6 +20,9 @@ from shoplens.sources.tables import path_exists, table_has_rows
 
 BATCH_COLUMN = "_batch_id"
 
+# As many keys at most are sent to every task; more are shuffled.
+_BROADCAST_KEYS = 1_000_000
+
 
 def _slot(root: str, slot: int) -> str:
     return f"{root.rstrip('/')}/slot={slot}"
@@ -70,18 +75,53 @@ def upsert_state(changed: DataFrame, root: str, batch_id: int, keys: list[str])
         changed.unpersist()
 
 
-def store_new_rows(rows: DataFrame, root: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Store the distinct rows that no earlier batch had; return them and all rows stored so far.
+def store_batch(rows: DataFrame, root: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Store the rows of a batch; return them and the rows of all batches so far.
 
-    Every batch has a folder of its own.  A replayed batch reads the same earlier
-    folders and replaces its own, so replays are idempotent.
+    Every batch has a folder of its own, which a replayed batch replaces.
+    """
+    rows.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={batch_id}")
+    stored = rows.sparkSession.read.schema(_with_batch(rows)).parquet(root)
+    return stored.where(F.col("batch") == batch_id).drop("batch"), stored.where(F.col("batch") <= batch_id).drop("batch")
+
+
+def store_new_rows(rows: DataFrame, root: str, batch_id: int, key: str) -> DataFrame:
+    """Store the distinct rows that no earlier batch had, and return them.
+
+    A replayed batch is compared with the same earlier batches.  For ``key`` see
+    :func:`write_missing_rows`.
     """
     spark = rows.sparkSession
-    schema = StructType([*rows.schema.fields, StructField("batch", LongType())])
-    own = f"{root.rstrip('/')}/batch={batch_id}"
+    earlier = None
     if path_exists(spark, root):
-        earlier = spark.read.schema(schema).parquet(root).where(F.col("batch") < batch_id)
-        rows = rows.subtract(earlier.drop("batch"))
-    rows.distinct().write.mode("overwrite").parquet(own)
-    stored = spark.read.schema(schema).parquet(root)
-    return stored.where(F.col("batch") == batch_id).drop("batch"), stored.where(F.col("batch") <= batch_id).drop("batch")
+        earlier = spark.read.schema(_with_batch(rows)).parquet(root).where(F.col("batch") < batch_id)
+    stored = []
+    write_missing_rows(rows, earlier, key, lambda new: stored.extend(store_batch(new, root, batch_id)))
+    return stored[0]
+
+
+def _with_batch(rows: DataFrame) -> StructType:
+    return StructType([*rows.schema.fields, StructField("batch", LongType())])
+
+
+def write_missing_rows(rows: DataFrame, stored: DataFrame | None, key: str, write: Callable[[DataFrame], None]) -> None:
+    """Call ``write`` with the distinct ``rows`` that are not among ``stored``.
+
+    Equal rows have equal keys, so only rows whose ``key`` is on both sides are
+    compared whole; the others, mostly nearly all, need no shuffle of what is
+    stored.  ``key`` must not be null.
+    """
+    if stored is None:
+        write(rows.distinct())
+        return
+    # Read four times; without the cache its steps would run as often.
+    rows = rows.distinct().persist()
+    shared = rows.select(key).distinct().join(stored.select(key).distinct(), key, "left_semi").persist()
+    try:
+        keys = F.broadcast(shared) if shared.count() <= _BROADCAST_KEYS else shared
+        known = stored.select(*rows.columns).join(keys, key, "left_semi")
+        compared = rows.join(keys, key, "left_semi").subtract(known)
+        write(rows.join(keys, key, "left_anti").unionByName(compared).select(*rows.columns))
+    finally:
+        shared.unpersist()
+        rows.unpersist()

@@ -12,7 +12,7 @@ from shoplens.operators import cleaning, dashboard, insights, rfm, scoring
 from shoplens.sources.tables import read_invoice_lines, read_lookup_requests, read_scored_customers
 from shoplens.streaming import jobs as streams
 from shoplens.streaming.sources import invoice_line_stream, lookup_request_stream
-from shoplens.streaming.state_tables import read_state
+from shoplens.streaming.state_tables import read_state, write_missing_rows
 from tests.conftest import data_dir, normalise, rows_of
 
 
@@ -52,6 +52,28 @@ def test_clean_stream_survives_restart(spark):
     assert got == want
 
 
+def test_monthly_stream_derives_figures_from_sums_by_invoice(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    slices = _arrivals(spark, work)
+    _drop(slices, work + "/in", range(6))
+    streams.stream_monthly_revenue(
+        invoice_line_stream(spark, work + "/in", 4), work + "/monthly", work + "/checkpoint"
+    ).awaitTermination()
+    lines = spark.read.parquet(work + "/monthly/clean_lines")
+    sums = spark.read.parquet(work + "/monthly/invoices")
+    invoices = lines.select(F.trunc("invoice_date", "month"), "invoice_no", "customer_id", "batch").distinct()
+    assert sums.count() == invoices.count() < lines.count()
+
+
+def test_rows_are_compared_whole_where_keys_are_shared(spark):
+    schema = "invoice_no string, country string"
+    stored = spark.createDataFrame([("1", None), ("1", "UK"), ("2", "UK")], schema)
+    rows = spark.createDataFrame([("1", None), ("1", "FR"), ("2", None), ("3", "UK"), ("3", "UK")], schema)
+    written = []
+    write_missing_rows(rows, stored, "invoice_no", lambda new: written.extend(rows_of(new)))
+    assert normalise(written) == normalise([("1", "FR"), ("2", None), ("3", "UK")])
+
+
 def test_monthly_and_summary_streams_equal_batch(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src = os.path.join(work, "in")
