@@ -30,7 +30,12 @@ def customer_orders(clean: DataFrame) -> DataFrame:
     Null dates are ignored by the latest time, which is null only when every
     line of the customer has no date.  Spend is exact, in cents.
     """
-    return invoice_totals(clean).groupBy("customer_id").agg(
+    return orders_of_invoices(invoice_totals(clean))
+
+
+def orders_of_invoices(totals: DataFrame) -> DataFrame:
+    """The summary of :func:`customer_orders` from one row per customer and invoice."""
+    return totals.groupBy("customer_id").agg(
         F.max("last_date").alias("last_purchase_date"),
         F.count(F.lit(1)).cast("bigint").alias("frequency"),
         F.sum("amount").cast("decimal(18,2)").alias("monetary"),

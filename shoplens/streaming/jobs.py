@@ -31,7 +31,7 @@ from shoplens.operators.cleaning import filter_valid_lines, normalize_types
 from shoplens.operators.dashboard import lookup_customers
 from shoplens.operators.insights import month_invoices, revenue_of_months
 from shoplens.operators.reengagement import churn_trigger_days, purchase_periods, silence_alerts
-from shoplens.operators.rfm import customer_orders, rfm_from_orders
+from shoplens.operators.rfm import invoice_totals, orders_of_invoices, rfm_from_orders
 from shoplens.operators.scoring import rfm_ntile_scores, rfm_rule_segments
 from shoplens.schemas import CLEAN_COLUMNS
 from shoplens.streaming.state_tables import (
@@ -109,11 +109,12 @@ def stream_monthly_revenue(
 
 def _upsert_summary(batch: DataFrame, table_root: str, batch_id: int) -> None:
     """Bring the order summary of every customer with new lines up to date."""
-    root = f"{table_root.rstrip('/')}/clean_lines"
-    new = store_new_rows(batch, root, batch_id, "invoice_no")
-    known = batch.sparkSession.read.parquet(root).where(F.col("batch") <= batch_id).drop("batch")
+    new, known = _add_invoices(batch, table_root, batch_id, invoice_totals)
     touched = known.join(new.select("customer_id").distinct(), "customer_id", "left_semi")
-    upsert_state(customer_orders(touched), table_root, batch_id, ["customer_id"])
+    whole = touched.groupBy("customer_id", "invoice_no").agg(
+        F.max("last_date").alias("last_date"), F.sum("amount").alias("amount")
+    )
+    upsert_state(orders_of_invoices(whole), table_root, batch_id, ["customer_id"])
 
 
 def stream_customer_rfm_upsert(
