@@ -33,12 +33,14 @@ from shoplens.operators.insights import month_invoices, revenue_of_months
 from shoplens.operators.reengagement import churn_trigger_days, purchase_periods, silence_alerts
 from shoplens.operators.rfm import invoice_totals, orders_of_invoices, rfm_from_orders
 from shoplens.operators.scoring import rfm_ntile_scores, rfm_rule_segments
-from shoplens.schemas import CLEAN_COLUMNS
+from shoplens.schemas import CLEAN_COLUMNS, CLEAN_LINE_SCHEMA
+from shoplens.sources.tables import append_table, create_table
 from shoplens.streaming.state_tables import (
     read_state,
     store_batch,
     store_new_rows,
     upsert_state,
+    write_missing_rows,
     write_state,
 )
 
@@ -48,11 +50,6 @@ def clean_line_candidates(lines: DataFrame) -> DataFrame:
     return normalize_types(filter_valid_lines(lines)).select(*CLEAN_COLUMNS)
 
 
-def new_clean_lines(lines: DataFrame) -> DataFrame:
-    """Clean lines of a stream, each distinct line passing exactly once."""
-    return clean_line_candidates(lines).dropDuplicates(CLEAN_COLUMNS)
-
-
 def _add_invoices(
     batch: DataFrame, table_root: str, batch_id: int, sums: Callable[[DataFrame], DataFrame]
 ) -> tuple[DataFrame, DataFrame]:
@@ -78,15 +75,19 @@ def stream_clean_lines(
     """Append each new distinct clean line to the clean lines table once.
 
     Late lines are kept.  Stopping and restarting with the same checkpoint
-    resumes where the stream stopped; the file sink's log keeps an interrupted
-    batch from appending twice.
+    resumes where the stream stopped.  An interrupted batch runs again and
+    appends only those of its lines that the table lacks.
     """
+    create_table(lines.sparkSession, table_path, CLEAN_LINE_SCHEMA)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        stored = batch.sparkSession.read.schema(CLEAN_LINE_SCHEMA).parquet(table_path)
+        write_missing_rows(batch, stored, "invoice_no", lambda new: append_table(new, table_path))
+
     writer = (
-        new_clean_lines(lines)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", table_path)
-        .outputMode("append")
+        clean_line_candidates(lines)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(append)
     )
     return _run(writer, available_now)
 

@@ -52,6 +52,18 @@ def test_clean_stream_survives_restart(spark):
     assert got == want
 
 
+def test_clean_stream_without_its_checkpoint_appends_nothing_twice(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    slices = _arrivals(spark, work)
+    _drop(slices, work + "/in", range(6))
+    for attempt in range(2):
+        streams.stream_clean_lines(
+            invoice_line_stream(spark, work + "/in", 4), work + "/clean", f"{work}/checkpoint{attempt}"
+        ).awaitTermination()
+    stored = spark.read.parquet(work + "/clean")
+    assert stored.count() == stored.distinct().count() > 0
+
+
 def test_monthly_stream_derives_figures_from_sums_by_invoice(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     slices = _arrivals(spark, work)
