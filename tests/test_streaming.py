@@ -124,3 +124,10 @@ def test_lookup_stream_equals_batch(spark):
     ).awaitTermination()
     got = normalise(rows_of(spark.read.parquet(work + "/answers")))
     assert got == normalise(rows_of(dashboard.lookup_customers(requests, scored)))
+
+
+def test_lookup_stream_does_not_gather_the_customers_on_the_driver(spark):
+    requests = read_lookup_requests(spark, data_dir("sf0.001"))
+    scored = read_scored_customers(spark, data_dir("sf0.001"))
+    answers = dashboard.lookup_customers(requests, scored, salt_buckets=None)
+    assert "Broadcast" not in answers._jdf.queryExecution().executedPlan().toString()
