@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shoplens.functions import duck_sql as _sql
 from shoplens.functions.joins import salted_key_join
 from shoplens.functions.numeric import cents, ratio_half_up
+from shoplens.functions.ranking import with_positions
 from shoplens.operators.cleaning import line_amount
-from shoplens.session import ensure_checkpoint_dir
 
 OFFERS = 5
 MIN_SHARED_ORDERS = 5
@@ -21,18 +21,19 @@ _PRODUCTS_PER_TASK = 256
 def order_pairs(baskets: DataFrame, min_orders: int = MIN_SHARED_ORDERS) -> DataFrame:
     """How many orders hold both of two products, for pairs with at least ``min_orders``.
 
-    ``baskets`` has distinct ``invoice_no`` and ``stock_code``.  Each pair comes
-    once, ``stock_code`` before ``other``.  The products of a large order are
-    dealt to several tasks, each of which pairs its share with the whole order,
-    and pairs are counted before they are shuffled.
+    ``baskets`` has distinct ``invoice_no`` and ``stock_code``, which may be text
+    or a number.  Each pair comes once, ``stock_code`` before ``other``.  The
+    products of a large order are dealt to several tasks, each of which pairs its
+    share with those after it.  Orders are shuffled as lists, which are small, so
+    few tasks make the pairs and most of them are added up before they are shuffled.
     """
-    size = F.count(F.lit(1)).over(Window.partitionBy("invoice_no"))
-    sized = baskets.withColumn("parts", F.ceil(size / F.lit(_PRODUCTS_PER_TASK)).cast("int"))
-    dealt = sized.select("invoice_no", "stock_code", F.pmod(F.xxhash64("stock_code"), F.col("parts")).cast("int").alias("part"))
-    whole = sized.select("invoice_no", F.col("stock_code").alias("other"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    orders = baskets.groupBy("invoice_no").agg(F.array_sort(F.collect_list("stock_code")).alias("codes"))
+    shares = F.sequence(F.lit(0), F.floor((F.size("codes") - 1) / F.lit(_PRODUCTS_PER_TASK)).cast("int"))
+    dealt = orders.select("*", F.explode(shares).alias("share")).repartition("invoice_no", "share")
+    start = F.col("share") * _PRODUCTS_PER_TASK + 1
+    firsts = dealt.select("codes", start.alias("start"), F.posexplode(F.slice("codes", start, _PRODUCTS_PER_TASK)).alias("place", "stock_code"))
     return (
-        dealt.join(whole, ["invoice_no", "part"])
-        .where("stock_code < other")
+        firsts.select("stock_code", F.explode(F.slice("codes", F.col("start") + F.col("place") + 1, F.size("codes"))).alias("other"))
         .groupBy("stock_code", "other")
         .agg(F.count(F.lit(1)).alias("orders"))
         .where(F.col("orders") >= min_orders)
@@ -42,8 +43,9 @@ def order_pairs(baskets: DataFrame, min_orders: int = MIN_SHARED_ORDERS) -> Data
 def product_partners(baskets: DataFrame) -> DataFrame:
     """For each product, those often ordered with it, by falling confidence and then code.
 
-    Confidence is the share of the product's orders that also hold the partner.
-    One row per product; its list is bounded by the number of products.
+    Confidence is the share of the product's orders that also hold the partner:
+    its number in ``orders`` over ``sold``.  One row per product; its lists are
+    bounded by the number of products.
     """
     pairs = order_pairs(baskets)
     both_ways = F.array(
@@ -51,15 +53,31 @@ def product_partners(baskets: DataFrame) -> DataFrame:
         F.struct(F.col("other").alias("stock_code"), F.col("stock_code").alias("partner")),
     )
     directed = pairs.select(F.inline(both_ways), "orders")
+    ranked = F.array_sort(F.collect_list(F.struct((-F.col("orders")).alias("less"), F.col("partner"))))
+    lists = directed.groupBy("stock_code").agg(ranked.alias("ranked"))
     sold = baskets.groupBy("stock_code").agg(F.count(F.lit(1)).alias("sold"))
-    doubt = -(F.col("orders") / F.col("sold"))
-    return (
-        directed.join(sold, "stock_code")
-        .groupBy("stock_code")
-        .agg(F.array_sort(F.collect_list(F.struct(doubt.alias("doubt"), F.col("partner")))).alias("partners"))
+    return lists.join(sold, "stock_code").select(
+        "stock_code", "sold", F.col("ranked.partner").alias("partners"), F.transform("ranked.less", lambda n: -n).alias("orders")
     )
 
 
+def best_partners(owned: DataFrame, partners: DataFrame) -> DataFrame:
+    """For each product that a customer owns, its ``OFFERS`` best partners that the customer lacks.
+
+    ``owned`` has one row per customer with the list ``codes``; ``partners`` is
+    the output of :func:`product_partners`.  No later partner can be among the
+    customer's best offers, so none leaves the join.
+    """
+    bought = owned.select("customer_id", "codes", F.explode("codes").alias("stock_code"))
+    near = salted_key_join(bought, partners, "stock_code", spread_by="customer_id")
+    # The customer owns at most as many of the first partners as products at all.
+    first = F.slice("partners", F.lit(1), F.size("codes") + OFFERS)
+    lacking = F.slice(F.array_except(first, F.col("codes")), 1, OFFERS)
+    shared = lambda code: F.element_at("orders", F.array_position("partners", code).cast("int"))
+    offers = F.transform(lacking, lambda code: F.struct(code.alias("partner"), (shared(code) / F.col("sold")).alias("confidence")))
+    return near.select("customer_id", F.col("stock_code").alias("because_of"), F.inline(offers))
+
+
 def cross_sell_offers(lines: DataFrame, scored: DataFrame, products: DataFrame, label: str = "Potential Loyalists") -> DataFrame:
     """Up to ``OFFERS`` products for each customer with ``label`` who has never bought them.
 
@@ -67,32 +85,24 @@ def cross_sell_offers(lines: DataFrame, scored: DataFrame, products: DataFrame,
     ``because_of`` is the one that predicts it best.  ``lines`` are clean lines,
     which may repeat; only codes listed in ``products`` count.
     """
-    ensure_checkpoint_dir(lines.sparkSession)
-    baskets = lines.select("invoice_no", "stock_code").distinct()
-    baskets = baskets.join(products.select("stock_code"), "stock_code", "left_semi").checkpoint(eager=True)
+    # Numbers in the order of the codes stand for them until the end, as they take less room.
+    numbers = with_positions(products.select("stock_code").distinct(), [F.col("stock_code")], "number")
+    numbers = numbers.select("stock_code", F.col("number").cast("int").alias("number"))
+    listed = lines.join(numbers, "stock_code").select("invoice_no", "customer_id", F.col("number").alias("stock_code"))
+    partners = product_partners(listed.select("invoice_no", "stock_code").distinct())
     chosen = scored.where(F.col("segment_label") == label).select("customer_id")
-    bought = lines.select("customer_id", "stock_code").distinct().join(chosen, "customer_id", "left_semi")
-    bought = bought.withColumn("n_bought", F.count(F.lit(1)).over(Window.partitionBy("customer_id"))).checkpoint(eager=True)
-
-    # Of a product's partners the customer has bought at most n_bought, so later ones can't be among the best.
-    near = salted_key_join(bought, product_partners(baskets), "stock_code", spread_by="customer_id")
-    near = near.select(
-        "customer_id",
-        F.col("stock_code").alias("because_of"),
-        F.inline(F.slice("partners", F.lit(1), (F.col("n_bought") + OFFERS).cast("int"))),
-    )
-    known = bought.select("customer_id", F.col("stock_code").alias("partner"), F.lit(True).alias("known"))
-    candidates = (
-        near.unionByName(known, allowMissingColumns=True)
-        .groupBy("customer_id", "partner")
-        .agg(F.min(F.when(F.col("known").isNull(), F.struct("doubt", "because_of"))).alias("best"), F.bool_or("known").alias("known"))
-        .where("known IS NULL")
-    )
-    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("best.doubt", "partner"))
+    bought = listed.select("customer_id", "stock_code").distinct().join(chosen, "customer_id", "left_semi")
+    owned = bought.groupBy("customer_id").agg(F.collect_list("stock_code").alias("codes"))
+
+    # One shuffle serves both windows.
+    candidates = best_partners(owned, partners).repartition("customer_id")
+    reason = F.row_number().over(Window.partitionBy("customer_id", "partner").orderBy(F.desc("confidence"), "because_of"))
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("confidence"), "partner"))
+    offers = candidates.withColumn("reason", reason).where("reason = 1").withColumn("offer_rank", rank).where(F.col("offer_rank") <= OFFERS)
     return (
-        candidates.withColumn("offer_rank", rank)
-        .where(F.col("offer_rank") <= OFFERS)
-        .select("customer_id", "offer_rank", F.col("partner").alias("stock_code"), "best.because_of", (-F.col("best.doubt")).alias("confidence"))
+        offers.join(numbers.select("stock_code", F.col("number").alias("partner")), "partner")
+        .join(numbers.select(F.col("stock_code").alias("because"), F.col("number").alias("because_of")), "because_of")
+        .select("customer_id", "offer_rank", "stock_code", F.col("because").alias("because_of"), "confidence")
     )
 
 

@@ -111,6 +111,16 @@ def test_offers_name_the_product_that_predicts_them_best(spark):
     assert rows_of(products.cross_sell_offers(lines, scored, listed)) == [(7, 1, "C", "B", pytest.approx(5 / 6))]
 
 
+def test_a_product_brings_no_more_candidates_than_offers(spark):
+    # Every product is ordered with all others; customer 1 owns many of them, customer 2 one.
+    partners = products.product_partners(
+        spark.createDataFrame([(f"o{i}", k) for i in range(5) for k in range(40)], "invoice_no string, stock_code int")
+    )
+    owned = spark.createDataFrame([(1, list(range(20))), (2, [3])], "customer_id bigint, codes array<int>")
+    got = Counter((c, a) for c, a, _, _ in rows_of(products.best_partners(owned, partners)))
+    assert got == {**{(1, a): products.OFFERS for a in range(20)}, (2, 3): products.OFFERS}
+
+
 def test_returns_count_once_and_moves_include_strangers(spark):
     rows = [
         ("1", "A", "mug", 2, "2020-01-01 18:00", 5.0, "1.0", "UK"),
