@@ -3,8 +3,8 @@
 Purchases of a customer that lie closer together than the trigger never raise
 an alert between them.  So time is cut into periods as long as the trigger, and
 only the first and last purchase of each customer and period matter.  These few
-rows merge in any order, which lets a stream keep them as its whole state, and
-a wholesale customer needs no more of them than anyone else.
+rows merge in any order, so a stream stores no more than them, and a wholesale
+customer needs no more of them than anyone else.
 """
 
 from __future__ import annotations
@@ -36,6 +36,13 @@ def purchase_periods(lines: DataFrame, days: int) -> DataFrame:
     )
 
 
+def merge_periods(periods: DataFrame) -> DataFrame:
+    """One row per customer and period from the outputs of :func:`purchase_periods` over parts of the lines."""
+    return periods.groupBy("customer_id", "period").agg(
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+    )
+
+
 def _later(date: Column, days: int) -> Column:
     return date + F.make_dt_interval(F.lit(days))
 

@@ -1,13 +1,9 @@
 """Streaming jobs: clean lines, monthly revenue, customer summaries, rule
 labels and lookups, kept current as files arrive.
 
-Exactly-once rests on two built-in mechanisms:
-
-* the alerts keep Spark's streaming state, which is saved in the checkpoint with
-  every batch;
-* sinks are either Spark's file sink (its commit log makes appends
-  exactly-once) or ``foreachBatch`` writes into tables that a replayed batch
-  leaves the same (see :mod:`shoplens.streaming.state_tables`).
+Exactly-once rests on the sinks: they are either Spark's file sink (its commit
+log makes appends exactly-once) or ``foreachBatch`` writes into tables that a
+replayed batch leaves the same (see :mod:`shoplens.streaming.state_tables`).
 
 A line redelivered days or months later, in any batch and across restarts, counts
 once: each batch is compared with the stored lines of the invoices it shares with
@@ -16,7 +12,8 @@ them.  That costs far less than a look into streaming state for every line.
 Monthly figures and customer summaries count distinct customers and invoices, so
 they can't be summed over batches.  Their streams store the distinct clean lines
 beside the table, and the sums of each batch by invoice, from which the figures
-are derived after each batch.
+are derived after each batch.  Alerts are derived in the same way from the first
+and last purchases of each batch.
 """
 
 from __future__ import annotations
@@ -30,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.operators.cleaning import filter_valid_lines, normalize_types
 from shoplens.operators.dashboard import lookup_customers
 from shoplens.operators.insights import month_invoices, revenue_of_months
-from shoplens.operators.reengagement import churn_trigger_days, purchase_periods, silence_alerts
+from shoplens.operators.reengagement import churn_trigger_days, merge_periods, purchase_periods, silence_alerts
 from shoplens.operators.rfm import invoice_totals, orders_of_invoices, rfm_from_orders
 from shoplens.operators.scoring import rfm_ntile_scores, rfm_rule_segments
 from shoplens.schemas import CLEAN_COLUMNS, CLEAN_LINE_SCHEMA
@@ -172,26 +169,21 @@ def stream_reengagement_alerts(
     The trigger is the median recency of the At Risk customers in ``scored``,
     which must stay the same for one checkpoint.  Every batch replaces the
     table, as time passes for all customers alike, so a late line changes or
-    withdraws the alerts it disproves.  The state is the first and last purchase
-    of each customer in every period as long as the trigger; repeated lines
-    change nothing in it, so none of them has to be remembered.
+    withdraws the alerts it disproves.  Stored beside the table are the first and
+    last purchase of each customer in every period as long as the trigger, batch
+    by batch; repeated lines change nothing in them, so none has to be remembered.
     """
     days = churn_trigger_days(scored)
     if days is None:
         lines, days = lines.where(F.lit(False)), 0
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice; without the cache its stateful steps would run twice.
-        batch = batch.persist()
-        try:
-            write_state(silence_alerts(batch, days), alerts_root, batch_id)
-        finally:
-            batch.unpersist()
+        _, periods = store_batch(purchase_periods(batch, days), f"{alerts_root.rstrip('/')}/periods", batch_id)
+        write_state(silence_alerts(merge_periods(periods), days), alerts_root, batch_id)
 
     writer = (
-        purchase_periods(clean_line_candidates(lines), days)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
+        clean_line_candidates(lines)
+        .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(refresh)
     )
     return _run(writer, available_now)

@@ -93,6 +93,17 @@ def test_alert_stream_withdraws_alerts_and_survives_a_restart(spark):
     assert alerts[2] == want and want and set(alerts[0]) - set(want)
 
 
+def test_alert_stream_stores_a_few_rows_instead_of_streaming_state(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    read_invoice_lines(spark, data_dir("sf0.001")).write.parquet(f"{work}/in")
+    scored = scored_rows(spark, [(1, 30, 1, 1, "At Risk")])
+    query = streams.stream_reengagement_alerts(invoice_line_stream(spark, f"{work}/in"), scored, work + "/alerts", work + "/checkpoint")
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators == []
+    periods = spark.read.parquet(work + "/alerts/periods")
+    assert periods.count() == periods.select("customer_id", "period").distinct().count() > 0
+
+
 def test_pairs_of_large_orders_are_counted_in_parts(spark, monkeypatch):
     monkeypatch.setattr(products, "_PRODUCTS_PER_TASK", 4)
     orders = {f"o{i}": [f"p{k}" for k in range(30) if k % (i + 1) == 0] for i in range(5)}
