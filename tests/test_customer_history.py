@@ -95,13 +95,14 @@ def test_alert_stream_withdraws_alerts_and_survives_a_restart(spark):
 
 def test_alert_stream_stores_a_few_rows_instead_of_streaming_state(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    read_invoice_lines(spark, data_dir("sf0.001")).write.parquet(f"{work}/in")
+    handmade_lines(spark).coalesce(1).write.parquet(f"{work}/in")
     scored = scored_rows(spark, [(1, 30, 1, 1, "At Risk")])
     query = streams.stream_reengagement_alerts(invoice_line_stream(spark, f"{work}/in"), scored, work + "/alerts", work + "/checkpoint")
     query.awaitTermination()
     assert query.lastProgress.stateOperators == []
     periods = spark.read.parquet(work + "/alerts/periods")
     assert periods.count() == periods.select("customer_id", "period").distinct().count() > 0
+    assert rows_of(read_state(spark, work + "/alerts")) == [(1, ts("2020-01-01 18:00"), ts("2020-01-31 18:00"), None)]
 
 
 def test_pairs_of_large_orders_are_counted_in_parts(spark, monkeypatch):
